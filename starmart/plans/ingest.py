@@ -22,7 +22,7 @@ from ..schemas import (ENTITY_FIELDS, FEED_TABLE, LOAD_COLUMNS, RAW_SCHEMAS, RAW
                        REQUIRED_FIELDS)
 from ..session import new_work_dir
 from ..sources.feeds import Inputs, read_input
-from ..sources.store import TableStore
+from ..sources.store import TableStore, path_exists
 
 QUARANTINE = "quarantine"
 QUARANTINE_COLUMNS = ["entity", "batch_id", "source_file", "line_no", "reason", "record"]
@@ -65,7 +65,7 @@ def batch_counts(records: DataFrame, table_name: str) -> DataFrame:
 
 
 def load_feed(feed: DataFrame, entity: str, store: TableStore,
-              load_time: dt.datetime | None = None) -> DataFrame:
+              load_time: dt.datetime | None = None, count: bool = True) -> DataFrame | None:
     """Ingest one feed into ``store``: write the accepted records to the raw
     table and the rejected ones to quarantine, each replacing only the
     batches the feed holds. Returns loaded/skipped counts per batch, read
@@ -76,6 +76,8 @@ def load_feed(feed: DataFrame, entity: str, store: TableStore,
     store.replace_partitions(accepted_raw(records, entity, load_time), raw_name, "batch_id")
     store.replace_partitions(quarantine_rows(records, entity),
                              f"{QUARANTINE}/entity={entity}", "batch_id")
+    if not count:
+        return None
     batches = records.select("batch_id").distinct()
     loaded = (store.read(raw_name, RAW_SCHEMAS[raw_name])
               .join(batches, "batch_id", "left_semi")
@@ -97,9 +99,14 @@ def read_raw(store: TableStore, entity: str) -> DataFrame:
 
 
 def read_quarantine(store: TableStore) -> DataFrame:
+    """The quarantine table (partitioned by entity and batch)."""
     schema = ("batch_id bigint, source_file string, line_no bigint, reason string, "
               "record string, entity string")
-    return store.read(QUARANTINE, schema).select(*QUARANTINE_COLUMNS)
+    if path_exists(store.spark, store.path(QUARANTINE)):
+        df = store.spark.read.schema(schema).parquet(store.path(QUARANTINE))
+    else:
+        df = store.spark.createDataFrame([], schema)
+    return df.select(*QUARANTINE_COLUMNS)
 
 
 # -- queries -------------------------------------------------------------------

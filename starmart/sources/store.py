@@ -24,7 +24,9 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
+        """Whether the table has been written (partitioned tables written with
+        dynamic overwrite carry no _SUCCESS marker at their root)."""
+        return path_exists(self.spark, self.path(name))
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         if self.exists(name):
