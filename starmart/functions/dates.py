@@ -54,3 +54,8 @@ def calendar_columns(d: Column | str) -> list[Column]:
         F.dayofmonth(col).cast("int").alias("day"),
         F.date_format(col, "EEEE").alias("weekday"),
     ]
+
+
+def date_of_key(k: Column | str) -> Column:
+    """The date a yyyymmdd integer key names (NULL for NULL)."""
+    return F.to_date(_col(k).cast("string"), "yyyyMMdd")

@@ -17,25 +17,38 @@ def arrival_blocks(batch_col: str = "batch_id", line_col: str = "line_no",
     return [F.col(batch_col), F.floor(F.col(line_col) / F.lit(block_lines))]
 
 
-def dense_number(df: DataFrame, order: list[str], blocks: list[Column], out: str,
-                 start: int = 0) -> DataFrame:
-    """Add ``out`` numbering the rows start+1, start+2, ... in ``order``.
+def running_sum(df: DataFrame, order: list[str], blocks: list[Column], value: Column,
+                out: str, start: int = 0, partition: list[str] | None = None) -> DataFrame:
+    """Add ``out``: start plus the sum of ``value`` over all rows up to and
+    including this one in ``order`` (within ``partition`` if given).
 
     ``blocks`` must be non-decreasing along ``order`` and cut the rows into
-    groups of bounded size. Rows are counted per block (a small table), the
-    blocks' offsets are a running sum over that table, and rows are numbered
-    within their block; a global row_number would send every row to one task.
-    The result depends only on the data, not on partitioning, so a recomputed
-    task yields the same keys.
+    groups of bounded size. Rows are summed per block (a small table), the
+    blocks' offsets are a running sum over that table, and rows are summed
+    within their block; an unpartitioned running window would send every row
+    to one task. The result depends only on the data, not on partitioning, so
+    a recomputed task yields the same values.
     """
+    partition = partition or []
     names = [f"_block{i}" for i in range(len(blocks))]
-    tagged = df.select("*", *[b.alias(n) for b, n in zip(blocks, names)])
-    counts = tagged.groupBy(*names).agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*names, F.coalesce(F.sum("_rows").over(before), F.lit(0))
-                            .alias("_offset"))
-    within = Window.partitionBy(*names).orderBy(*order)
-    return (tagged.join(offsets, names, "inner")
+    tagged = df.select("*", *[b.alias(n) for b, n in zip(blocks, names)],
+                       value.alias("_value"))
+    per_block = tagged.groupBy(*partition, *names).agg(F.sum("_value").alias("_block_sum"))
+    before = (Window.partitionBy(*partition).orderBy(*names)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = per_block.select(*partition, *names,
+                               F.coalesce(F.sum("_block_sum").over(before), F.lit(0))
+                               .alias("_offset"))
+    within = (Window.partitionBy(*partition, *names).orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, 0))
+    return (tagged.join(offsets, [*partition, *names], "inner")
             .withColumn(out, (F.lit(start) + F.col("_offset")
-                              + F.row_number().over(within)).cast("bigint"))
-            .drop("_offset", *names))
+                              + F.sum("_value").over(within)).cast("bigint"))
+            .drop("_offset", "_value", *names))
+
+
+def dense_number(df: DataFrame, order: list[str], blocks: list[Column], out: str,
+                 start: int = 0) -> DataFrame:
+    """Add ``out`` numbering the rows start+1, start+2, ... in ``order``
+    (a running count; see :func:`running_sum`)."""
+    return running_sum(df, order, blocks, F.lit(1), out, start)

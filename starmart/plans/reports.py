@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import year_month
+from ..functions.dates import date_of_key, year_month
 from ..functions.labels import currency_label as currency_label_expr
 from ..functions.numbers import MONEY_SUM, money_average, percent, ratio_rounded
 from .star import Star
@@ -67,7 +67,7 @@ def daily_sales(r: ReportInputs) -> DataFrame:
     """Revenue and orders per valid order date (no dimension join needed)."""
     per_day = _presum(r.fact.filter(F.col("date_sk").isNotNull()), ["date_sk"])
     return per_day.select(
-        F.to_date(F.col("date_sk").cast("string"), "yyyyMMdd").alias("full_date"),
+        date_of_key("date_sk").alias("full_date"),
         F.col("_rev").cast(MONEY_SUM).alias("revenue"),
         F.col("_n").cast("bigint").alias("orders"))
 

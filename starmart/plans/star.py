@@ -171,19 +171,26 @@ class Star:
                             *typed_order_columns(), "status",
                             "src_batch_id", "src_line_no", "src_file")
 
+    @cached_property
+    def kept_with_masters(self) -> DataFrame:
+        """Kept order records joined to both dimensions, with the keys and the
+        batch in which each master record first arrived (_cust_batch,
+        _prod_batch); no fact numbering."""
+        cust = self.dim_customer_full.select(
+            "customer_id", "customer_sk", F.col("src_batch_id").alias("_cust_batch"))
+        prod = self.dim_product_full.select(
+            "product_id", "product_sk", F.col("src_batch_id").alias("_prod_batch"))
+        return (self.kept_orders
+                .join(cust, "customer_id", "left")
+                .join(prod, "product_id", "left"))
+
     def fact_full(self, as_of_batch: bool = False) -> DataFrame:
         """The fact with keys and origin columns.
 
         With ``as_of_batch`` a customer or product key is only resolved when
         the master record arrived no later than the order's own batch, which
         is what a batch-by-batch load produces."""
-        cust = self.dim_customer_full.select(
-            "customer_id", "customer_sk", F.col("src_batch_id").alias("_cust_batch"))
-        prod = self.dim_product_full.select(
-            "product_id", "product_sk", F.col("src_batch_id").alias("_prod_batch"))
-        joined = (self.kept_orders
-                  .join(cust, "customer_id", "left")
-                  .join(prod, "product_id", "left"))
+        joined = self.kept_with_masters
         if as_of_batch:
             joined = (joined
                       .withColumn("customer_sk", F.when(

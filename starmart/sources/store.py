@@ -52,3 +52,7 @@ class TableStore:
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(by)
            .parquet(self.path(name)))
+
+    def append_partitioned(self, df: DataFrame, name: str, by: str) -> None:
+        """Append ``df`` to a table partitioned by ``by``."""
+        df.write.mode("append").partitionBy(by).parquet(self.path(name))
