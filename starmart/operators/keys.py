@@ -18,10 +18,15 @@ def arrival_blocks(batch_col: str = "batch_id", line_col: str = "line_no",
 
 
 def running_sum(df: DataFrame, order: list[str], blocks: list[Column], value: Column,
-                out: str, start: int = 0, partition: list[str] | None = None) -> DataFrame:
+                out: str, start: int | DataFrame = 0,
+                partition: list[str] | None = None) -> DataFrame:
     """Add ``out``: start plus the sum of ``value`` over all rows up to and
     including this one in ``order`` (within ``partition`` if given).
 
+    ``start`` is a number or a one-row DataFrame with a column ``_start``
+    (such as the stored maximum key), joined to the small block table so
+    that nothing is collected to the driver.
+
     ``blocks`` must be non-decreasing along ``order`` and cut the rows into
     groups of bounded size. Rows are summed per block (a small table), the
     blocks' offsets are a running sum over that table, and rows are summed
@@ -39,6 +44,12 @@ def running_sum(df: DataFrame, order: list[str], blocks: list[Column], value: Co
     offsets = per_block.select(*partition, *names,
                                F.coalesce(F.sum("_block_sum").over(before), F.lit(0))
                                .alias("_offset"))
+    if isinstance(start, DataFrame):
+        offsets = (offsets.crossJoin(start.select(F.coalesce(F.col("_start"), F.lit(0))
+                                                  .alias("_start")))
+                   .select(*partition, *names, (F.col("_offset") + F.col("_start"))
+                           .alias("_offset")))
+        start = 0
     within = (Window.partitionBy(*partition, *names).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, 0))
     return (tagged.join(offsets, [*partition, *names], "inner")
@@ -48,7 +59,7 @@ def running_sum(df: DataFrame, order: list[str], blocks: list[Column], value: Co
 
 
 def dense_number(df: DataFrame, order: list[str], blocks: list[Column], out: str,
-                 start: int = 0) -> DataFrame:
+                 start: int | DataFrame = 0) -> DataFrame:
     """Add ``out`` numbering the rows start+1, start+2, ... in ``order``
     (a running count; see :func:`running_sum`)."""
     return running_sum(df, order, blocks, F.lit(1), out, start)

@@ -20,6 +20,8 @@ from ..sources.feeds import Inputs
 from .reports import (ReportInputs, category_sales, customer_spend, daily_sales,
                       headline_kpis, month_sales, ranked_customers)
 from .star import Star, typed_order_columns
+from .star_sql import (REPORT_CTES, STAR_CTES, lenient_decimal_sql, lenient_int_sql,
+                       order_date_sql, date_sk_sql, ratio_sql, strict_decimal_sql)
 
 
 def _arrival(prefix: str = "") -> F.Column:
@@ -444,3 +446,252 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("product_id", "records", F.col("_first._price").alias("first_price"),
                     F.col("_last._price").alias("latest_price"),
                     (~F.col("_first._price").eqNullSafe(F.col("_last._price"))).alias("changed")))
+
+
+# -- the same queries in SQL ------------------------------------------------------------
+
+TYPED_RAW_ORDERS_SQL = STAR_CTES + f"""
+SELECT source_file, line_no, order_id, customer_id, product_id,
+       {date_sk_sql(order_date_sql('order_date'))} AS date_sk,
+       {lenient_int_sql('quantity')} AS quantity, {lenient_decimal_sql('unit_price')} AS unit_price,
+       {lenient_decimal_sql('discount_pct')} AS discount_pct,
+       {lenient_decimal_sql('total_amount')} AS total_amount, status
+FROM order_records
+"""
+
+INVALID_ORDER_DATES_SQL = STAR_CTES + f"""
+SELECT r.order_date, count(*) AS records, count(k.order_id) AS in_fact
+FROM order_records r
+LEFT JOIN kept k ON k.source_file = r.source_file AND k.line_no = r.line_no
+WHERE {order_date_sql('r.order_date')} IS NULL
+GROUP BY r.order_date
+"""
+
+ORPHAN_FACTS_SQL = STAR_CTES + """
+SELECT order_id,
+       CASE WHEN customer_sk IS NULL AND product_sk IS NULL THEN 'both'
+            WHEN customer_sk IS NULL THEN 'customer' ELSE 'product' END AS missing,
+       total_amount
+FROM fact_full WHERE customer_sk IS NULL OR product_sk IS NULL
+"""
+
+DUPLICATE_ORDER_IDS_SQL = STAR_CTES + """
+SELECT order_id, count(*) AS records, count(*) FILTER (WHERE status = 'Cancelled') AS cancelled
+FROM order_records GROUP BY order_id HAVING count(*) >= 2
+"""
+
+ORPHAN_REVENUE_RECONCILIATION_SQL = REPORT_CTES + """
+SELECT t AS total_revenue, c AS category_revenue, o AS orphan_revenue,
+       t - c - o AS difference FROM (
+  SELECT coalesce((SELECT total_revenue FROM kpi), 0) AS t,
+         coalesce((SELECT sum(total_revenue) FROM category_sales), 0) AS c,
+         coalesce((SELECT sum(total_amount) FROM fact_full WHERE product_sk IS NULL), 0) AS o)
+"""
+
+HIGH_VALUE_ORDERS_SQL = STAR_CTES + """
+SELECT order_id, customer_sk, total_amount FROM fact_orders
+WHERE total_amount > (SELECT threshold FROM check_rules WHERE check_name = 'high_value_orders')
+"""
+
+REVENUE_BY_CATEGORY_MONTH_SQL = REPORT_CTES + """
+SELECT p.category, printf('%04d-%02d', d.year, d.month) AS year_month,
+       CAST(sum(f.total_amount) AS DECIMAL(28,2)) AS total_revenue, count(*) AS total_orders
+FROM fact_full f JOIN dim_product p ON p.product_sk = f.product_sk
+JOIN dim_date d ON d.date_sk = f.date_sk
+GROUP BY 1, 2
+"""
+
+REVENUE_BY_STATE_SQL = REPORT_CTES + """
+SELECT state, CAST(sum(total_amount) AS DECIMAL(28,2)) AS total_revenue, count(*) AS total_orders,
+       count(DISTINCT customer_sk) AS customers
+FROM fc GROUP BY state
+"""
+
+REVENUE_BY_SUPPLIER_SQL = REPORT_CTES + """
+SELECT supplier, CAST(sum(total_amount) AS DECIMAL(28,2)) AS total_revenue, count(*) AS total_orders,
+       count(DISTINCT product_sk) AS products
+FROM fp GROUP BY supplier
+"""
+
+REVENUE_BY_WEEKDAY_SQL = REPORT_CTES + """
+SELECT year, quarter, weekday, CAST(sum(total_amount) AS DECIMAL(28,2)) AS total_revenue,
+       count(*) AS total_orders
+FROM fd GROUP BY year, quarter, weekday
+"""
+
+DAILY_SQL = REPORT_CTES + """,
+daily AS (
+  SELECT CAST(strptime(CAST(date_sk AS VARCHAR), '%Y%m%d') AS DATE) AS full_date,
+         CAST(sum(total_amount) AS DECIMAL(28,2)) AS revenue, count(*) AS orders
+  FROM fact_full WHERE date_sk IS NOT NULL GROUP BY date_sk)
+"""
+
+DAILY_REVENUE_RUNNING_TOTAL_SQL = DAILY_SQL + """
+SELECT full_date, revenue, orders,
+       CAST(sum(revenue) OVER (ORDER BY full_date ROWS UNBOUNDED PRECEDING) AS DECIMAL(28,2))
+         AS running_revenue
+FROM daily
+"""
+
+REVENUE_MOVING_AVERAGE_7D_SQL = DAILY_SQL + f"""
+SELECT d.full_date, d.revenue,
+       {ratio_sql('(SELECT sum(x.revenue) FROM daily x WHERE x.full_date BETWEEN d.full_date - 6 AND d.full_date)', '7', 2)} AS avg_7d,
+       CAST((SELECT count(*) FROM daily x WHERE x.full_date BETWEEN d.full_date - 6 AND d.full_date) AS INTEGER)
+         AS days_with_orders
+FROM daily d
+"""
+
+MONTH_OVER_MONTH_GROWTH_SQL = REPORT_CTES + f"""
+SELECT m.year_month, m.total_revenue, p.total_revenue AS previous_revenue,
+       {ratio_sql('(m.total_revenue - p.total_revenue) * 100', 'p.total_revenue', 1)} AS growth_pct
+FROM month_sales m
+LEFT JOIN month_sales p ON
+  CAST(substr(p.year_month, 1, 4) AS INTEGER) * 12 + CAST(substr(p.year_month, 6, 2) AS INTEGER)
+  = CAST(substr(m.year_month, 1, 4) AS INTEGER) * 12 + CAST(substr(m.year_month, 6, 2) AS INTEGER) - 1
+"""
+
+ORDER_VERSION_HISTORY_SQL = STAR_CTES + """
+SELECT h.order_id, h.versions, h.first_status, h.last_status, h.first_batch_id, h.last_batch_id,
+       k.order_id IS NOT NULL AS in_fact,
+       CASE WHEN k.order_id IS NOT NULL THEN k.source_file || ':' || CAST(k.line_no AS VARCHAR) END
+         AS kept_line
+FROM (
+  SELECT order_id, count(*) AS versions,
+         arg_min(status, (batch_id, line_no, source_file)) AS first_status,
+         arg_max(status, (batch_id, line_no, source_file)) AS last_status,
+         min(batch_id) AS first_batch_id, max(batch_id) AS last_batch_id
+  FROM order_records GROUP BY order_id) h
+LEFT JOIN kept k ON k.order_id = h.order_id
+"""
+
+LATE_CANCELLATIONS_SQL = STAR_CTES + """
+SELECT f.order_id, f.status, f.total_amount, min(c.batch_id) AS cancel_batch_id
+FROM fact_full f JOIN acc_orders c ON c.order_id = f.order_id AND c.status = 'Cancelled'
+ AND (c.batch_id, c.line_no, c.source_file) > (f.src_batch_id, f.src_line_no, f.src_file)
+GROUP BY f.order_id, f.status, f.total_amount
+"""
+
+LATE_ARRIVALS_SQL = STAR_CTES + f""",
+arrival AS (
+  SELECT batch_id, source_file, CAST(min(arrived_at) AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM load_batches GROUP BY batch_id, source_file),
+lagged AS (
+  SELECT r.batch_id, {order_date_sql('r.order_date')} AS d,
+         a.day - {order_date_sql('r.order_date')} AS lag
+  FROM order_records r LEFT JOIN arrival a
+    ON a.batch_id = r.batch_id AND a.source_file = r.source_file)
+SELECT batch_id, count(*) AS records, count(d) AS dated,
+       count(*) FILTER (WHERE lag > 7) AS late, CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM lagged GROUP BY batch_id
+"""
+
+PRICE_DRIFT_SQL = STAR_CTES + f"""
+SELECT p.product_id, p.unit_price AS catalogue_price, count(*) AS orders,
+       count(*) FILTER (WHERE f.unit_price <> p.unit_price) AS off_catalogue,
+       {ratio_sql('sum(f.unit_price)', 'count(f.unit_price)', 2)} AS avg_order_price
+FROM fact_full f JOIN dim_product p ON p.product_sk = f.product_sk
+GROUP BY p.product_id, p.unit_price
+"""
+
+AMOUNT_MISMATCH_SQL = STAR_CTES + f""",
+e AS (
+  SELECT order_id, total_amount,
+         {ratio_sql('unit_price * quantity * (100 - discount_pct)', '100', 2)} AS expected_amount
+  FROM fact_full)
+SELECT order_id, total_amount, expected_amount, total_amount - expected_amount AS difference
+FROM e WHERE expected_amount IS NOT NULL AND total_amount <> expected_amount
+"""
+
+CUSTOMER_COHORTS_SQL = REPORT_CTES + """,
+cm AS (
+  SELECT customer_sk, d.year * 12 + d.month - 1 AS m, sum(f.total_amount) AS rev
+  FROM fact_full f JOIN dim_date d ON d.date_sk = f.date_sk
+  WHERE f.customer_sk IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT *, min(m) OVER (PARTITION BY customer_sk) AS c0 FROM cm)
+SELECT printf('%04d-%02d', c0 // 12, c0 % 12 + 1) AS cohort, CAST(m - c0 AS INTEGER) AS months_since,
+       count(*) AS customers, CAST(sum(rev) AS DECIMAL(28,2)) AS revenue
+FROM c GROUP BY 1, 2
+"""
+
+REPEAT_CUSTOMER_RATE_SQL = REPORT_CTES + f"""
+SELECT buyers, repeat_buyers, {ratio_sql('repeat_buyers * 100', 'buyers', 1)} AS repeat_rate_pct
+FROM (SELECT count(*) AS buyers, count(*) FILTER (WHERE order_count >= 2) AS repeat_buyers
+      FROM customer_spend)
+"""
+
+CUSTOMER_RECENCY_FREQUENCY_VALUE_SQL = REPORT_CTES + """
+SELECT s.customer_id, l.last AS last_order_date, CAST(g.latest - l.last AS INTEGER) AS recency_days,
+       s.order_count AS frequency, s.total_spent AS monetary
+FROM customer_spend s
+LEFT JOIN (SELECT c_id, max(CAST(strptime(CAST(date_sk AS VARCHAR), '%Y%m%d') AS DATE)) AS last
+           FROM fc GROUP BY c_id) l ON l.c_id = s.customer_id
+CROSS JOIN (SELECT max(CAST(strptime(CAST(date_sk AS VARCHAR), '%Y%m%d') AS DATE)) AS latest
+            FROM fact_full) g
+"""
+
+RETURN_RATE_BY_CATEGORY_SQL = REPORT_CTES + f"""
+SELECT category, orders, returned, {ratio_sql('returned * 100', 'orders', 1)} AS return_rate_pct
+FROM (SELECT category, count(*) AS orders, count(*) FILTER (WHERE status = 'Returned') AS returned
+      FROM fp GROUP BY category)
+"""
+
+CANCELLATION_RATE_BY_CATEGORY_SQL = STAR_CTES + f""",
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id
+                 ORDER BY batch_id DESC, line_no DESC, source_file DESC) AS rn2
+                 FROM acc_orders) WHERE rn2 = 1)
+SELECT category, orders, cancelled, {ratio_sql('cancelled * 100', 'orders', 1)} AS cancel_rate_pct
+FROM (SELECT p.category, count(*) AS orders,
+             count(*) FILTER (WHERE l.status = 'Cancelled') AS cancelled
+      FROM latest l LEFT JOIN dim_product p ON p.product_id = l.product_id
+      GROUP BY p.category)
+"""
+
+CUSTOMER_CONCENTRATION_SQL = REPORT_CTES + f""",
+ranked AS (SELECT total_spent, row_number() OVER (ORDER BY total_spent DESC, customer_id) AS r
+           FROM customer_spend),
+tops AS (SELECT * FROM (VALUES (1), (10), (100)) t(k))
+SELECT CAST(k AS INTEGER) AS top_k, least(k, (SELECT count(*) FROM ranked)) AS customers,
+       CAST(coalesce((SELECT sum(total_spent) FROM ranked WHERE r <= k), 0) AS DECIMAL(28,2)) AS revenue,
+       {ratio_sql('coalesce((SELECT sum(total_spent) FROM ranked WHERE r <= k), 0) * 100', '(SELECT sum(total_spent) FROM ranked)', 1)} AS share_pct
+FROM tops
+"""
+
+CUSTOMER_ATTRIBUTE_DRIFT_SQL = STAR_CTES + """,
+cr AS (SELECT DISTINCT * FROM acc_customers)
+SELECT customer_id, versions, first_city, latest_city, first_email, latest_email FROM (
+  SELECT customer_id,
+         count(DISTINCT (coalesce(city, chr(1)) || chr(0) || coalesce(email, chr(1)))) AS versions,
+         arg_min(city, (batch_id, line_no, source_file)) AS first_city,
+         arg_max(city, (batch_id, line_no, source_file)) AS latest_city,
+         arg_min(email, (batch_id, line_no, source_file)) AS first_email,
+         arg_max(email, (batch_id, line_no, source_file)) AS latest_email
+  FROM cr GROUP BY customer_id) WHERE versions >= 2
+"""
+
+LATE_DIMENSION_ORPHANS_SQL = STAR_CTES + """
+SELECT order_id,
+       CASE WHEN cust_batch > src_batch_id AND prod_batch > src_batch_id THEN 'both'
+            WHEN cust_batch > src_batch_id THEN 'customer' ELSE 'product' END AS missing,
+       src_batch_id AS order_batch_id,
+       CASE WHEN cust_batch > src_batch_id AND prod_batch > src_batch_id THEN least(cust_batch, prod_batch)
+            WHEN cust_batch > src_batch_id THEN cust_batch ELSE prod_batch END AS master_batch_id
+FROM fact_full WHERE cust_batch > src_batch_id OR prod_batch > src_batch_id
+"""
+
+DERIVED_EMAIL_CHECK_SQL = STAR_CTES + """
+SELECT customer_id, email, replace(lower(customer_name), ' ', '.') AS expected_local
+FROM dim_customer
+WHERE (CASE WHEN contains(email, '@') THEN regexp_extract(email, '^([\\s\\S]*)@', 1) ELSE email END)
+      IS DISTINCT FROM replace(lower(customer_name), ' ', '.')
+"""
+
+PRODUCT_PRICE_HISTORY_SQL = STAR_CTES + f""",
+pr AS (SELECT DISTINCT * FROM acc_products)
+SELECT product_id, records, first_price, latest_price,
+       first_price IS DISTINCT FROM latest_price AS changed
+FROM (SELECT product_id, count(*) AS records,
+             arg_min({strict_decimal_sql('unit_price')}, (batch_id, line_no, source_file)) AS first_price,
+             arg_max({strict_decimal_sql('unit_price')}, (batch_id, line_no, source_file)) AS latest_price
+      FROM pr GROUP BY product_id)
+"""

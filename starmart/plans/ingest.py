@@ -71,11 +71,16 @@ def load_feed(feed: DataFrame, entity: str, store: TableStore,
     batches the feed holds. Returns loaded/skipped counts per batch, read
     from what was written."""
     load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    records = classified_records(feed, entity)
+    # Both writes read the same de-duplicated records; keep them for the
+    # second (lost blocks are recomputed from the feed).
+    records = classified_records(feed, entity).persist()
     raw_name = RAW_TABLE[entity]
-    store.replace_partitions(accepted_raw(records, entity, load_time), raw_name, "batch_id")
-    store.replace_partitions(quarantine_rows(records, entity),
-                             f"{QUARANTINE}/entity={entity}", "batch_id")
+    try:
+        store.replace_partitions(accepted_raw(records, entity, load_time), raw_name, "batch_id")
+        store.replace_partitions(quarantine_rows(records, entity),
+                                 f"{QUARANTINE}/entity={entity}", "batch_id")
+    finally:
+        records.unpersist()
     if not count:
         return None
     batches = records.select("batch_id").distinct()

@@ -78,7 +78,8 @@ def publish_reports(spark: SparkSession, w: Warehouse, rules: DataFrame,
     write_report(report_document(results), report_path)
     is_open = bool(gate(results).first()["gate_open"])
     if is_open:
-        write_document(dashboard_document(w.report_inputs()), dashboard_path)
+        stored = {name: w.table(name) for name in AGGREGATE_TABLES}
+        write_document(dashboard_document(w.report_inputs(), aggregates=stored), dashboard_path)
     return results, is_open
 
 

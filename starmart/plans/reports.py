@@ -19,6 +19,7 @@ from ..functions.dates import date_of_key, year_month
 from ..functions.labels import currency_label as currency_label_expr
 from ..functions.numbers import MONEY_SUM, money_average, percent, ratio_rounded
 from .star import Star
+from .star_sql import REPORT_CTES, ratio_sql
 
 
 @dataclass
@@ -210,3 +211,63 @@ def currency_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return (category_sales(ReportInputs.from_dir(spark, data_dir))
             .select("category", "total_revenue",
                     currency_label_expr("total_revenue").alias("label")))
+
+
+# -- the same reports in SQL ----------------------------------------------------------
+
+SALES_BY_CATEGORY_SQL = REPORT_CTES + f"""
+SELECT category, total_revenue, total_orders,
+       {ratio_sql('total_revenue', 'total_orders', 2)} AS avg_order_value
+FROM category_sales
+"""
+
+SALES_BY_MONTH_SQL = REPORT_CTES + "SELECT * FROM month_sales"
+
+CUSTOMER_SPEND_SQL = REPORT_CTES + "SELECT * FROM customer_spend"
+
+STATUS_DISTRIBUTION_SQL = REPORT_CTES + "SELECT status, count(*) AS count FROM fact_full GROUP BY status"
+
+KPIS_SQL = REPORT_CTES + f"""
+SELECT total_orders, total_revenue,
+       {ratio_sql('total_revenue', 'total_orders', 2)} AS avg_order_value, unique_customers
+FROM kpi
+"""
+
+TOP_CUSTOMERS_SQL = REPORT_CTES + """
+SELECT CAST(row_number() OVER (ORDER BY total_spent DESC, customer_id) AS INTEGER) AS position,
+       customer_id, customer_name, total_spent, order_count
+FROM customer_spend ORDER BY total_spent DESC, customer_id LIMIT 10
+"""
+
+CUSTOMER_RANK_SQL = REPORT_CTES + """
+SELECT customer_id, total_spent,
+       CAST(row_number() OVER (ORDER BY total_spent DESC, customer_id) AS BIGINT) AS rank
+FROM customer_spend
+"""
+
+CUSTOMER_REVENUE_SHARE_SQL = REPORT_CTES + f"""
+SELECT s.customer_id, s.total_spent,
+       {ratio_sql('s.total_spent * 100', 'k.total_revenue', 1)} AS share_pct
+FROM customer_spend s CROSS JOIN kpi k
+"""
+
+SPEND_VS_LEADER_SQL = REPORT_CTES + f"""
+SELECT s.customer_id, s.total_spent,
+       CASE WHEN m.top > 0 THEN CAST({ratio_sql('s.total_spent * 120', 'm.top', 0)} AS INTEGER) END AS bar
+FROM customer_spend s CROSS JOIN (SELECT max(total_spent) AS top FROM customer_spend) m
+"""
+
+REPORT_POSITIONS_SQL = REPORT_CTES + """
+SELECT 'category' AS report,
+       CAST(row_number() OVER (ORDER BY total_revenue DESC, category ASC NULLS FIRST) AS INTEGER) AS position,
+       category AS label FROM category_sales
+UNION ALL
+SELECT 'month', CAST(row_number() OVER (ORDER BY year_month ASC NULLS FIRST) AS INTEGER), year_month
+FROM month_sales
+UNION ALL
+SELECT 'status', CAST(row_number() OVER (ORDER BY n DESC, status ASC NULLS FIRST) AS INTEGER), status
+FROM (SELECT status, count(*) AS n FROM fact_full GROUP BY status)
+UNION ALL
+SELECT 'customer', CAST(row_number() OVER (ORDER BY total_spent DESC, customer_id ASC NULLS FIRST) AS INTEGER),
+       customer_id FROM customer_spend
+"""

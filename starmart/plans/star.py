@@ -68,7 +68,7 @@ def first_records(df: DataFrame, key: str) -> DataFrame:
             .withColumnRenamed("source_file", "src_file"))
 
 
-def number_by_arrival(df: DataFrame, out: str, start: int = 0) -> DataFrame:
+def number_by_arrival(df: DataFrame, out: str, start: int | DataFrame = 0) -> DataFrame:
     """Dense keys start+1, ... in the arrival order of src_batch_id / src_line_no."""
     return dense_number(df, ["src_batch_id", "src_line_no", "src_file"],
                         arrival_blocks("src_batch_id", "src_line_no"), out, start)

@@ -142,3 +142,43 @@ SELECT product_sk, product_id, product_name, category, unit_price, supplier FROM
 BUILD_DIM_DATE_SQL = STAR_CTES + "SELECT * FROM dim_date"
 
 BUILD_FACT_ORDERS_SQL = STAR_CTES + "SELECT * FROM fact_orders"
+
+
+def ratio_sql(num: str, den: str, places: int) -> str:
+    """num / den rounded half away from zero to ``places``, exactly, in SQL."""
+    n = f"CAST(({num}) * 1000000 AS HUGEINT)"
+    d = f"CAST(({den}) * 1000000 AS HUGEINT)"
+    q = f"((2 * abs({n}) * {10 ** places} + abs({d})) // (2 * abs({d})))"
+    signed = f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END)"
+    scaled = (f"CAST({signed} AS DECIMAL(38,0))" if places == 0 else
+              f"CAST({signed} AS DECIMAL(38,0)) * CAST(1 AS DECIMAL(38,{places})) / {10 ** places}")
+    return (f"(CASE WHEN ({num}) IS NULL OR ({den}) IS NULL OR ({den}) = 0 THEN NULL "
+            f"ELSE {scaled} END)")
+
+
+# Fact rows joined to the dimensions, for report SQL.
+REPORT_CTES = STAR_CTES + """,
+fp AS (SELECT f.*, p.category, p.supplier, p.product_id AS p_id
+       FROM fact_full f JOIN dim_product p ON p.product_sk = f.product_sk),
+fc AS (SELECT f.*, c.customer_id AS c_id, c.customer_name, c.state
+       FROM fact_full f JOIN dim_customer c ON c.customer_sk = f.customer_sk),
+fd AS (SELECT f.*, d.full_date, d.year, d.quarter, d.month, d.weekday,
+              printf('%04d-%02d', d.year, d.month) AS year_month
+       FROM fact_full f JOIN dim_date d ON d.date_sk = f.date_sk),
+category_sales AS (
+  SELECT category, CAST(sum(total_amount) AS DECIMAL(28,2)) AS total_revenue,
+         count(*) AS total_orders
+  FROM fp GROUP BY category),
+customer_spend AS (
+  SELECT c_id AS customer_id, customer_name,
+         CAST(sum(total_amount) AS DECIMAL(28,2)) AS total_spent, count(*) AS order_count
+  FROM fc GROUP BY c_id, customer_name),
+month_sales AS (
+  SELECT year_month, CAST(sum(total_amount) AS DECIMAL(28,2)) AS total_revenue,
+         count(*) AS total_orders
+  FROM fd GROUP BY year_month),
+kpi AS (
+  SELECT count(*) AS total_orders, CAST(sum(total_amount) AS DECIMAL(28,2)) AS total_revenue,
+         count(DISTINCT customer_sk) AS unique_customers
+  FROM fact_full)
+"""

@@ -43,9 +43,9 @@ AGGREGATE_TABLES = ["agg_sales_by_category", "agg_sales_by_month", "agg_top_cust
 RAW_TABLES = {"raw_orders": "orders", "raw_products": "products", "raw_customers": "customers"}
 
 
-def _max_key(df: DataFrame, col: str) -> int:
-    value = df.agg(F.max(col)).first()[0]
-    return int(value or 0)
+def _max_key(df: DataFrame, col: str) -> DataFrame:
+    """One-row frame (_start) with the largest stored key, NULL when empty."""
+    return df.agg(F.max(col).alias("_start"))
 
 
 class Warehouse:
