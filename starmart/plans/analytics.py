@@ -557,8 +557,8 @@ SELECT h.order_id, h.versions, h.first_status, h.last_status, h.first_batch_id,
          AS kept_line
 FROM (
   SELECT order_id, count(*) AS versions,
-         arg_min(status, (batch_id, line_no, source_file)) AS first_status,
-         arg_max(status, (batch_id, line_no, source_file)) AS last_status,
+         arg_min_null(status, (batch_id, line_no, source_file)) AS first_status,
+         arg_max_null(status, (batch_id, line_no, source_file)) AS last_status,
          min(batch_id) AS first_batch_id, max(batch_id) AS last_batch_id
   FROM order_records GROUP BY order_id) h
 LEFT JOIN kept k ON k.order_id = h.order_id
@@ -662,10 +662,10 @@ cr AS (SELECT DISTINCT * FROM acc_customers)
 SELECT customer_id, versions, first_city, latest_city, first_email, latest_email FROM (
   SELECT customer_id,
          count(DISTINCT (coalesce(city, chr(1)) || chr(0) || coalesce(email, chr(1)))) AS versions,
-         arg_min(city, (batch_id, line_no, source_file)) AS first_city,
-         arg_max(city, (batch_id, line_no, source_file)) AS latest_city,
-         arg_min(email, (batch_id, line_no, source_file)) AS first_email,
-         arg_max(email, (batch_id, line_no, source_file)) AS latest_email
+         arg_min_null(city, (batch_id, line_no, source_file)) AS first_city,
+         arg_max_null(city, (batch_id, line_no, source_file)) AS latest_city,
+         arg_min_null(email, (batch_id, line_no, source_file)) AS first_email,
+         arg_max_null(email, (batch_id, line_no, source_file)) AS latest_email
   FROM cr GROUP BY customer_id) WHERE versions >= 2
 """
 
@@ -691,7 +691,7 @@ pr AS (SELECT DISTINCT * FROM acc_products)
 SELECT product_id, records, first_price, latest_price,
        first_price IS DISTINCT FROM latest_price AS changed
 FROM (SELECT product_id, count(*) AS records,
-             arg_min({strict_decimal_sql('unit_price')}, (batch_id, line_no, source_file)) AS first_price,
-             arg_max({strict_decimal_sql('unit_price')}, (batch_id, line_no, source_file)) AS latest_price
+             arg_min_null({strict_decimal_sql('unit_price')}, (batch_id, line_no, source_file)) AS first_price,
+             arg_max_null({strict_decimal_sql('unit_price')}, (batch_id, line_no, source_file)) AS latest_price
       FROM pr GROUP BY product_id)
 """
