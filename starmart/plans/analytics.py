@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import date_of_key, parse_order_date, year_month
 from ..functions.numbers import MONEY, MONEY_SUM, percent, ratio_rounded, strict_decimal
+from ..functions.text import WHITESPACE_CLASS as WS
 from ..functions.text import strip_whitespace
 from ..operators.dedup import last_per_key
 from ..schemas import ARRIVAL_ORDER
@@ -695,3 +696,17 @@ FROM (SELECT product_id, count(*) AS records,
              arg_max_null({strict_decimal_sql('unit_price')}, (batch_id, line_no, source_file)) AS latest_price
       FROM pr GROUP BY product_id)
 """
+
+CATEGORY_NAME_VARIANTS_SQL = STAR_CTES + f""",
+v AS (
+  SELECT category AS variant, sum(p) AS product_records, sum(o) AS order_records FROM (
+    SELECT category, 1 AS p, 0 AS o FROM (SELECT DISTINCT * FROM acc_products)
+    WHERE category IS NOT NULL
+    UNION ALL
+    SELECT category, 0, 1 FROM order_records WHERE category IS NOT NULL)
+  GROUP BY category),
+c AS (SELECT lower(regexp_replace(variant, '^{WS}+|{WS}+$', '', 'g')) AS canonical, *
+      FROM v)
+SELECT canonical, variant, product_records, order_records FROM c
+WHERE canonical IN (SELECT canonical FROM c GROUP BY canonical HAVING count(*) >= 2)
+"""

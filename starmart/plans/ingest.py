@@ -23,6 +23,7 @@ from ..schemas import (ENTITY_FIELDS, FEED_TABLE, LOAD_COLUMNS, RAW_SCHEMAS, RAW
 from ..session import new_work_dir
 from ..sources.feeds import Inputs, read_input
 from ..sources.store import TableStore, path_exists
+from .star_sql import blank_sql
 
 QUARANTINE = "quarantine"
 QUARANTINE_COLUMNS = ["entity", "batch_id", "source_file", "line_no", "reason", "record"]
@@ -176,3 +177,40 @@ def distinct_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ENTITY_FIELDS["orders"]
     return (Star.from_dir(spark, data_dir).order_records
             .groupBy(*fields).agg(F.count(F.lit(1)).alias("records")))
+
+
+# -- the same results in SQL ---------------------------------------------------------
+
+
+def _classified_sql(entity: str) -> str:
+    fields = ENTITY_FIELDS[entity]
+    reason = "NULL"
+    for f in reversed(REQUIRED_FIELDS[entity]):
+        reason = f"CASE WHEN {blank_sql(f)} THEN '{f}' ELSE {reason} END"
+    return (f"SELECT DISTINCT {', '.join(fields)}, batch_id, source_file, line_no, "
+            f"{reason} AS reason FROM {FEED_TABLE[entity]}")
+
+
+INGEST_SUMMARY_SQL = " UNION ALL ".join(
+    f"""SELECT '{RAW_TABLE[e]}' AS table_name, batch_id,
+               count(*) FILTER (WHERE reason IS NULL) AS loaded,
+               count(*) FILTER (WHERE reason IS NOT NULL) AS skipped
+        FROM ({_classified_sql(e)}) GROUP BY batch_id"""
+    for e in ("orders", "products", "customers"))
+
+REJECTED_SQL = " UNION ALL ".join(
+    f"SELECT '{e}' AS entity, batch_id, source_file, line_no, reason "
+    f"FROM ({_classified_sql(e)}) WHERE reason IS NOT NULL"
+    for e in ("orders", "products", "customers"))
+
+REPLAYED_DELIVERIES_SQL = """
+SELECT batch_id, source_file, count(*) AS deliveries, min(arrived_at) AS first_arrived_at,
+       max(arrived_at) AS last_arrived_at
+FROM load_batches GROUP BY batch_id, source_file HAVING count(*) >= 2
+"""
+
+DISTINCT_RAW_RECORDS_SQL = f"""
+SELECT {', '.join(ENTITY_FIELDS['orders'])}, count(*) AS records
+FROM ({_classified_sql('orders')}) WHERE reason IS NULL
+GROUP BY ALL
+"""

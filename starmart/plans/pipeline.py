@@ -22,6 +22,7 @@ from .quality import (REPORT_SCHEMA, QualityInputs, evaluate_rules, gate, report
                       write_report)
 from .reports import ReportInputs, category_sales
 from .star import Star
+from .star_sql import REPORT_CTES, lenient_decimal_sql
 from .warehouse import AGGREGATE_TABLES, MODEL_TABLES, Warehouse
 
 PROGRESS = "load_progress"
@@ -265,3 +266,83 @@ def export_fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'fact-csv')}/fact_orders_csv"
     write_csv(Star.from_dir(spark, data_dir).fact_orders, path)
     return read_csv_text(spark, path)
+
+
+# -- the same results in SQL ---------------------------------------------------------
+
+CHECK_RESULTS_SQL = REPORT_CTES + f""",
+counts AS (
+  SELECT 'missing_order_id' AS check_name,
+         (SELECT count(*) FROM order_records WHERE coalesce(order_id, '') = '') AS result
+  UNION ALL SELECT 'negative_amount',
+         (SELECT count(*) FROM order_records WHERE {lenient_decimal_sql('total_amount')} < 0)
+  UNION ALL SELECT 'orphan_customer', (SELECT count(*) FROM fact_full WHERE customer_sk IS NULL)
+  UNION ALL SELECT 'orphan_product', (SELECT count(*) FROM fact_full WHERE product_sk IS NULL)
+  UNION ALL SELECT 'duplicate_order_id',
+         (SELECT count(*) FROM (SELECT order_id FROM fact_full GROUP BY order_id HAVING count(*) > 1))
+  UNION ALL SELECT 'fact_not_empty', (SELECT count(*) FROM fact_full)
+  UNION ALL SELECT 'date_year_present', (SELECT count(*) FROM dim_date WHERE year IS NULL)
+  UNION ALL SELECT 'nonpositive_price', (SELECT count(*) FROM dim_product WHERE unit_price <= 0)
+  UNION ALL SELECT 'category_not_empty', (SELECT count(*) FROM category_sales)
+  UNION ALL SELECT 'high_value_orders',
+         (SELECT count(*) FROM fact_full WHERE total_amount >
+            (SELECT threshold FROM check_rules WHERE check_name = 'high_value_orders'))),
+checks AS (
+  SELECT r.position, r.check_name AS "check", r.severity, c.result,
+         CASE WHEN (r.expect_op = 'equals' AND c.result = r.expect_value)
+                OR (r.expect_op = 'at_least' AND c.result >= r.expect_value)
+              THEN 'PASS' ELSE 'FAIL' END AS status,
+         CAST(NULL AS VARCHAR) AS error
+  FROM check_rules r JOIN counts c ON c.check_name = r.check_name)
+"""
+
+RUN_QUALITY_CHECKS_SQL = CHECK_RESULTS_SQL + "SELECT * FROM checks"
+
+QUALITY_SUMMARY_SQL = CHECK_RESULTS_SQL + """
+SELECT count(*) AS total, count(*) FILTER (WHERE status = 'PASS') AS passed,
+       count(*) FILTER (WHERE status = 'FAIL') AS failed
+FROM checks
+"""
+
+QUALITY_GATE_SQL = CHECK_RESULTS_SQL + """
+SELECT count(*) FILTER (WHERE severity = 'CRITICAL' AND status = 'FAIL') = 0 AS gate_open,
+       coalesce(list("check" ORDER BY position) FILTER (WHERE severity = 'CRITICAL' AND status = 'FAIL'),
+                []) AS failed_critical
+FROM checks
+"""
+
+TABLE_COUNTS_CTES = REPORT_CTES + """,
+counted AS (
+  SELECT 'raw_orders' AS table_name, (SELECT count(*) FROM order_records) AS rows
+  UNION ALL SELECT 'raw_products', (SELECT count(*) FROM (SELECT DISTINCT * FROM acc_products))
+  UNION ALL SELECT 'raw_customers', (SELECT count(*) FROM (SELECT DISTINCT * FROM acc_customers))
+  UNION ALL SELECT 'dim_date', (SELECT count(*) FROM dim_date)
+  UNION ALL SELECT 'dim_customer', (SELECT count(*) FROM dim_customer)
+  UNION ALL SELECT 'dim_product', (SELECT count(*) FROM dim_product)
+  UNION ALL SELECT 'fact_orders', (SELECT count(*) FROM fact_full)
+  UNION ALL SELECT 'agg_sales_by_category', (SELECT count(*) FROM category_sales)
+  UNION ALL SELECT 'agg_sales_by_month', (SELECT count(*) FROM month_sales)
+  UNION ALL SELECT 'agg_top_customers', (SELECT count(*) FROM customer_spend))
+"""
+
+TABLE_ROW_COUNTS_SQL = TABLE_COUNTS_CTES + "SELECT * FROM counted"
+
+BUILD_WAREHOUSE_SQL = TABLE_COUNTS_CTES + "SELECT * FROM counted WHERE table_name NOT LIKE 'raw_%'"
+
+REFRESH_AGGREGATES_SQL = TABLE_COUNTS_CTES + "SELECT * FROM counted WHERE table_name LIKE 'agg_%'"
+
+DAILY_RUN_SQL = CHECK_RESULTS_SQL + """
+SELECT (SELECT count(*) FROM fact_full) AS fact_rows,
+       count(*) FILTER (WHERE status = 'FAIL') AS failed,
+       count(*) FILTER (WHERE severity = 'CRITICAL' AND status = 'FAIL') = 0 AS gate_open,
+       count(*) FILTER (WHERE severity = 'CRITICAL' AND status = 'FAIL') = 0 AS exported
+FROM checks
+"""
+
+INCREMENTAL_BATCH_LOAD_SQL = REPORT_CTES + """
+SELECT fact_sk, order_id, date_sk,
+       CASE WHEN cust_batch <= src_batch_id THEN customer_sk END AS customer_sk,
+       CASE WHEN prod_batch <= src_batch_id THEN product_sk END AS product_sk,
+       quantity, unit_price, discount_pct, total_amount, status
+FROM fact_full
+"""
