@@ -13,28 +13,25 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same shape for Java regexes, with year 0000 excluded up front.
+ORDER_DATE_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+
+
 def parse_order_date(c: Column | str) -> Column:
     """The date an order-date text names, or NULL.
 
     Valid texts are the whole of ``YYYY-M-D`` with optional zero padding and a
     real Gregorian day: '2024-1-5' is valid; '20240105', '2024-02-30',
-    '05/01/2024' and '2024-01-05 10:00:00' are not.
+    '05/01/2024' and '2024-01-05 10:00:00' are not. One shape test and one
+    strict parse per value.
     """
     col = _col(c)
-    matched = col.rlike(ORDER_DATE_PATTERN)
-    y = F.regexp_extract(col, ORDER_DATE_PATTERN, 1).try_cast("int")
-    m = F.regexp_extract(col, ORDER_DATE_PATTERN, 2).try_cast("int")
-    d = F.regexp_extract(col, ORDER_DATE_PATTERN, 3).try_cast("int")
-    month_ok = m.between(1, 12) & (y >= 1)
-    first = F.make_date(y, F.when(month_ok, m).otherwise(F.lit(1)), F.lit(1))
-    day_ok = d.between(1, 31) & (d <= F.dayofmonth(F.last_day(first)))
-    return F.when(matched & month_ok & day_ok, F.make_date(y, m, d))
+    return F.when(col.rlike(ORDER_DATE_SHAPE), F.try_to_date(col, "yyyy-M-d"))
 
 
 def date_key(d: Column | str) -> Column:
     """Integer key yyyymmdd of a date column (NULL for NULL)."""
-    col = _col(d)
-    return (F.year(col) * 10000 + F.month(col) * 100 + F.dayofmonth(col)).cast("int")
+    return F.date_format(_col(d), "yyyyMMdd").cast("int")
 
 
 def year_month(d: Column | str) -> Column:

@@ -39,19 +39,15 @@ def lenient_decimal(c: Column | str, type_: str = MONEY) -> Column:
     "NaN" and "" -> 0.00).
     """
     col = _col(c)
-    prefix = numeric_prefix(col)
-    return (F.when(col.isNull(), F.lit(None).cast(type_))
-            .when(prefix == "", F.lit(0).cast(type_))
-            .otherwise(prefix.try_cast(type_)))
+    return F.coalesce(numeric_prefix(col).try_cast(type_),
+                      F.when(col.isNotNull(), F.lit(0).cast(type_)))
 
 
 def lenient_int(c: Column | str) -> Column:
     """Like :func:`lenient_decimal`, truncated toward zero ("2.7" -> 2)."""
     col = _col(c)
-    prefix = numeric_prefix(col)
-    return (F.when(col.isNull(), F.lit(None).cast("int"))
-            .when(prefix == "", F.lit(0))
-            .otherwise(prefix.try_cast(_WIDE).try_cast("int")))
+    return F.coalesce(numeric_prefix(col).try_cast(_WIDE).try_cast("int"),
+                      F.when(col.isNotNull(), F.lit(0)))
 
 
 def strict_decimal(c: Column | str, type_: str = MONEY) -> Column:

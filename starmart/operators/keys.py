@@ -63,3 +63,30 @@ def dense_number(df: DataFrame, order: list[str], blocks: list[Column], out: str
     """Add ``out`` numbering the rows start+1, start+2, ... in ``order``
     (a running count; see :func:`running_sum`)."""
     return running_sum(df, order, blocks, F.lit(1), out, start)
+
+
+def global_rank(df: DataFrame, order: list[Column], out: str,
+                partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = 1-based position of each row in ``order`` (ties get
+    distinct positions in the order's tie-break), without a one-task sort.
+
+    Rows are range-partitioned on the order, and the result is written with
+    ``checkpoint()`` to the shared checkpoint folder, so partition
+    boundaries (sampled) are fixed once and survive a lost executor. Each
+    partition's offset is a running sum over the small table of partition
+    sizes; rows are then numbered within their partition. ``order`` must be
+    a total order (end with a unique key) for positions to be deterministic.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = (df.repartitionByRange(n, *order)
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0))
+                           .alias("_offset"))
+    within = Window.partitionBy("_part").orderBy(*order)
+    return (ranged.join(F.broadcast(offsets), "_part")
+            .withColumn(out, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
+            .drop("_part", "_offset"))

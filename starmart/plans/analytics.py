@@ -19,7 +19,7 @@ from ..operators.dedup import last_per_key
 from ..schemas import ARRIVAL_ORDER
 from ..sources.feeds import Inputs
 from .reports import (ReportInputs, category_sales, customer_spend, daily_sales,
-                      headline_kpis, month_sales, ranked_customers)
+                      headline_kpis, month_sales, spend_order)
 from .star import Star, typed_order_columns
 from .star_sql import (REPORT_CTES, STAR_CTES, lenient_decimal_sql, lenient_int_sql,
                        order_date_sql, date_sk_sql, ratio_sql, strict_decimal_sql)
@@ -348,12 +348,18 @@ def cancellation_rate_by_category(spark: SparkSession, data_dir: str) -> DataFra
 
 def customer_concentration(spark: SparkSession, data_dir: str,
                            tops: tuple[int, ...] = (1, 10, 100)) -> DataFrame:
-    """Revenue share of the top 1, 10 and 100 spenders."""
-    ranked = ranked_customers(customer_spend(ReportInputs.from_dir(spark, data_dir)))
-    aggs = [F.count(F.lit(1)).alias("_buyers"), F.sum("total_spent").alias("_all")]
-    for k in tops:
-        aggs.append(F.sum(F.when(F.col("rank") <= k, F.col("total_spent"))).alias(f"_r{k}"))
-    one = ranked.agg(*aggs)
+    """Revenue share of the top 1, 10 and 100 spenders.
+
+    Only the largest top-k list is needed, so it is taken with a distributed
+    top-k (each task keeps its best k) instead of ranking every buyer."""
+    spend = customer_spend(ReportInputs.from_dir(spark, data_dir))
+    k_max = max(tops)
+    best = spend.orderBy(*spend_order()).limit(k_max)
+    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*spend_order())))
+    totals = spend.agg(F.count(F.lit(1)).alias("_buyers"), F.sum("total_spent").alias("_all"))
+    aggs = [F.sum(F.when(F.col("rank") <= k, F.col("total_spent"))).alias(f"_r{k}")
+            for k in tops]
+    one = ranked.agg(*aggs).crossJoin(totals)
     rows = [one.select(F.lit(k).cast("int").alias("top_k"),
                        F.least(F.lit(k).cast("bigint"), F.col("_buyers")).alias("customers"),
                        F.coalesce(F.col(f"_r{k}"), F.lit(0)).cast(MONEY_SUM).alias("revenue"),

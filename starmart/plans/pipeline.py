@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.concurrent import run_all
 from ..schemas import FEED_TABLE, RAW_TABLE
 from ..session import new_work_dir
 from ..sources.feeds import Inputs
@@ -63,11 +64,14 @@ def ingest_all(inputs: Inputs, store: TableStore, batch_id: int | None = None,
                load_time: dt.datetime | None = None) -> None:
     """Ingest the three feeds (or one batch of them) into the raw tables."""
     load_time = load_time or _now()
-    for entity in ("customers", "products", "orders"):
+
+    def load(entity: str):
         feed = getattr(inputs, FEED_TABLE[entity])
         if batch_id is not None:
             feed = feed.filter(F.col("batch_id") == batch_id)
-        load_feed(feed, entity, store, load_time, count=False)
+        return lambda: load_feed(feed, entity, store, load_time, count=False)
+
+    run_all([load(e) for e in ("customers", "products", "orders")])
 
 
 def publish_reports(spark: SparkSession, w: Warehouse, rules: DataFrame,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import date_of_key, year_month
 from ..functions.labels import currency_label as currency_label_expr
 from ..functions.numbers import MONEY_SUM, money_average, percent, ratio_rounded
+from ..operators.keys import global_rank
 from .star import Star
 from .star_sql import REPORT_CTES, ratio_sql
 
@@ -43,10 +44,6 @@ class ReportInputs:
         return cls.from_star(Star.from_dir(spark, data_dir))
 
 
-def _revenue(col: str = "total_amount") -> F.Column:
-    return F.sum(col).cast(MONEY_SUM)
-
-
 def _presum(fact: DataFrame, keys: list[str]) -> DataFrame:
     """Revenue and order count of the fact per key (the map-side combinable step)."""
     return fact.groupBy(*keys).agg(F.sum("total_amount").alias("_rev"),
@@ -116,12 +113,9 @@ def spend_order() -> list:
 
 
 def ranked_customers(spend: DataFrame) -> DataFrame:
-    """customer_spend with a dense 1-based rank by spend, ties by id.
-
-    A global rank needs one ordered pass; the rows are one per buying
-    customer (already aggregated), and Spark range-partitions the sort."""
-    w = Window.orderBy(*spend_order())
-    return spend.withColumn("rank", F.row_number().over(w).cast("bigint"))
+    """customer_spend with a 1-based rank by spend, ties by customer id
+    (distinct positions), computed without a one-task sort."""
+    return global_rank(spend, spend_order(), "rank")
 
 
 # -- queries ---------------------------------------------------------------------
@@ -201,9 +195,9 @@ def report_positions(spark: SparkSession, data_dir: str) -> DataFrame:
                                     [F.col("year_month").asc_nulls_first()]))
             .unionByName(positioned(status_counts(r), "status", "status",
                                     [F.col("count").desc(), F.col("status").asc_nulls_first()]))
-            .unionByName(positioned(customer_spend(r), "customer", "customer_id",
-                                    [F.col("total_spent").desc(),
-                                     F.col("customer_id").asc_nulls_first()])))
+            .unionByName(ranked_customers(customer_spend(r)).select(
+                F.lit("customer").alias("report"), F.col("rank").cast("int").alias("position"),
+                F.col("customer_id").alias("label"))))
 
 
 def currency_label(spark: SparkSession, data_dir: str) -> DataFrame:

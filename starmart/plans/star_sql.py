@@ -19,14 +19,14 @@ def blank_sql(col: str) -> str:
 
 def lenient_decimal_sql(col: str, type_: str = "DECIMAL(18,2)") -> str:
     prefix = f"regexp_extract({col}, '{NUMERIC_PREFIX}', 1)"
-    return (f"(CASE WHEN {col} IS NULL THEN NULL WHEN {prefix} = '' THEN CAST(0 AS {type_}) "
-            f"ELSE TRY_CAST({prefix} AS {type_}) END)")
+    return (f"coalesce(TRY_CAST({prefix} AS {type_}), "
+            f"CASE WHEN {col} IS NOT NULL THEN CAST(0 AS {type_}) END)")
 
 
 def lenient_int_sql(col: str) -> str:
     prefix = f"regexp_extract({col}, '{NUMERIC_PREFIX}', 1)"
-    return (f"(CASE WHEN {col} IS NULL THEN NULL WHEN {prefix} = '' THEN 0 "
-            f"ELSE TRY_CAST(trunc(TRY_CAST({prefix} AS DECIMAL(38,9))) AS INTEGER) END)")
+    return (f"coalesce(TRY_CAST(trunc(TRY_CAST({prefix} AS DECIMAL(38,9))) AS INTEGER), "
+            f"CASE WHEN {col} IS NOT NULL THEN 0 END)")
 
 
 def strict_decimal_sql(col: str) -> str:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ..schemas import (AGG_SALES_BY_CATEGORY, AGG_SALES_BY_MONTH, AGG_TOP_CUSTOMERS,
                        DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_ORDERS, ORIGIN_COLUMNS)
+from ..operators.concurrent import run_all
+from ..operators.joins import broadcast_if_small
 from ..sources.store import TableStore
 from .ingest import read_raw
 from .reports import ReportInputs, category_sales, customer_spend, month_sales
@@ -116,8 +118,8 @@ class Warehouse:
         new = first.join(stored.select("order_id"), "order_id", "left_anti")
         typed = new.select("order_id", "customer_id", "product_id", *typed_order_columns(),
                            "status", "src_batch_id", "src_line_no", "src_file")
-        cust = self.stored("dim_customer").select("customer_id", "customer_sk")
-        prod = self.stored("dim_product").select("product_id", "product_sk")
+        cust = broadcast_if_small(self.stored("dim_customer").select("customer_id", "customer_sk"))
+        prod = broadcast_if_small(self.stored("dim_product").select("product_id", "product_sk"))
         keyed = (typed.join(cust, "customer_id", "left").join(prod, "product_id", "left"))
         numbered = number_by_arrival(keyed, "fact_sk", _max_key(stored, "fact_sk"))
         self.store.append(numbered.select(*FACT_COLUMNS, "src_batch_id", "src_line_no",
@@ -127,9 +129,9 @@ class Warehouse:
         """Extend dimensions, then the fact, from the raw tables (all batches,
         or one), then refresh the aggregates."""
         orders = self.raw("orders", batch_id)
-        self.extend_dim_date(orders)
-        self.extend_dim_customer(self.raw("customers", batch_id))
-        self.extend_dim_product(self.raw("products", batch_id))
+        run_all([lambda: self.extend_dim_date(orders),
+                 lambda: self.extend_dim_customer(self.raw("customers", batch_id)),
+                 lambda: self.extend_dim_product(self.raw("products", batch_id))])
         self.extend_fact(orders)
         self.refresh_aggregates()
 
@@ -137,9 +139,9 @@ class Warehouse:
         """Overwrite the three aggregate tables from the stored fact and
         dimensions; returns rows written per table."""
         r = self.report_inputs()
-        self.store.overwrite(category_sales(r), "agg_sales_by_category")
-        self.store.overwrite(month_sales(r), "agg_sales_by_month")
-        self.store.overwrite(customer_spend(r), "agg_top_customers")
+        run_all([lambda: self.store.overwrite(category_sales(r), "agg_sales_by_category"),
+                 lambda: self.store.overwrite(month_sales(r), "agg_sales_by_month"),
+                 lambda: self.store.overwrite(customer_spend(r), "agg_top_customers")])
         return self.row_counts(AGGREGATE_TABLES)
 
     def row_counts(self, names: list[str]) -> DataFrame:
