@@ -15,17 +15,9 @@ INPUT_TABLES = ("order_feed", "customer_feed", "product_feed", "landing_csv",
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table of ``data_dir``.
-
-    A table stored in fewer splits than the cluster has cores (a few large
-    row groups) is spread over all cores before the per-record work
-    (validation and parsing regexes) starts; a table in many splits, as any
-    large input is, is read as it is."""
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """One input table of ``data_dir`` (filters and column pruning reach the
+    Parquet scan)."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 class Inputs:

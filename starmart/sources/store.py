@@ -47,12 +47,16 @@ class TableStore:
 
     def replace_partitions(self, df: DataFrame, name: str, by: str) -> None:
         """Write ``df`` partitioned by ``by``, replacing only the partitions it
-        holds; other partitions stay as they are."""
-        (df.write.mode("overwrite")
+        holds; other partitions stay as they are.
+
+        The rebalance hint lets adaptive execution gather each partition
+        value into few files of the advisory size, and split a value too
+        large for one task, instead of one small file per task and value."""
+        (df.hint("rebalance", by).write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(by)
            .parquet(self.path(name)))
 
     def append_partitioned(self, df: DataFrame, name: str, by: str) -> None:
         """Append ``df`` to a table partitioned by ``by``."""
-        df.write.mode("append").partitionBy(by).parquet(self.path(name))
+        df.hint("rebalance", by).write.mode("append").partitionBy(by).parquet(self.path(name))
