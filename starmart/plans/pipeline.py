@@ -230,8 +230,9 @@ def incremental_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the quality rules on the star built from the feeds."""
     inputs = Inputs(spark, data_dir)
-    return evaluate_rules(spark, inputs.check_rules,
-                          star_quality_inputs(Star.from_dir(spark, data_dir)))
+    star = Star.from_dir(spark, data_dir)
+    with star.cached():
+        return evaluate_rules(spark, inputs.check_rules, star_quality_inputs(star))
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,13 +256,14 @@ def quality_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report document; written as JSON only when the gate is open."""
     star = Star.from_dir(spark, data_dir)
-    doc = dashboard_document(ReportInputs.from_star(star))
-    results = evaluate_rules(spark, Inputs(spark, data_dir).check_rules,
-                             star_quality_inputs(star))
-    if gate(results).first()["gate_open"]:
-        path = f"{new_work_dir(spark, 'dashboard')}/dashboard"
-        write_document(doc, path)
-        return read_document(spark, path, DASHBOARD_SCHEMA)
+    with star.cached():
+        doc = dashboard_document(ReportInputs.from_star(star))
+        results = evaluate_rules(spark, Inputs(spark, data_dir).check_rules,
+                                 star_quality_inputs(star))
+        if gate(results).first()["gate_open"]:
+            path = f"{new_work_dir(spark, 'dashboard')}/dashboard"
+            write_document(doc, path)
+            return read_document(spark, path, DASHBOARD_SCHEMA)
     return doc
 
 

@@ -18,6 +18,7 @@ Rules of the model:
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -208,6 +209,22 @@ class Star:
     def fact_orders(self) -> DataFrame:
         return self.fact_full().select(*FACT_COLUMNS)
 
+    @contextmanager
+    def cached(self, *names: str):
+        """Keep the named frames (default: records, dimensions and fact) in
+        executor memory and disk while several actions reuse them; a lost
+        block is recomputed from its lineage. Released on exit."""
+        names = names or ("order_records", "dim_customer_full", "dim_product_full",
+                          "dim_date", "kept_orders", "kept_with_masters", "fact_orders")
+        frames = [getattr(self, n) for n in names]
+        for f in frames:
+            f.persist()
+        try:
+            yield self
+        finally:
+            for f in frames:
+                f.unpersist()
+
     # -- natural-key fact for reports ---------------------------------------------
     @property
     def fact_by_ids(self) -> DataFrame:
