@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 # Lines per numbering block. A block is one window partition, so this bounds
 # the rows one task numbers (times the files sharing a batch).
 BLOCK_LINES = 1 << 20
@@ -78,6 +80,7 @@ def global_rank(df: DataFrame, order: list[Column], out: str,
     a total order (end with a unique key) for positions to be deterministic.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = (df.repartitionByRange(n, *order)
               .withColumn("_part", F.spark_partition_id())

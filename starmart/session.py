@@ -58,6 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder")
