@@ -31,7 +31,9 @@ def _arrival(prefix: str = "") -> F.Column:
 
 def typed_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted order record with lenient casts and the date key."""
-    return Star.from_dir(spark, data_dir).order_records.select(
+    return Star.from_dir(spark, data_dir).records(
+        "order_id", "customer_id", "product_id", "order_date", "quantity", "unit_price",
+        "discount_pct", "total_amount", "status").select(
         "source_file", "line_no", "order_id", "customer_id", "product_id",
         *typed_order_columns(), "status")
 
@@ -40,7 +42,7 @@ def invalid_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-date texts that are not a valid date, with how many accepted
     records carry each and how many of those the fact kept."""
     star = Star.from_dir(spark, data_dir)
-    invalid = star.order_records.filter(parse_order_date("order_date").isNull())
+    invalid = star.records("order_date").filter(parse_order_date("order_date").isNull())
     kept = (star.kept_orders.filter(F.col("date_sk").isNull())
             .select(F.col("src_file").alias("source_file"),
                     F.col("src_line_no").alias("line_no"), F.lit(1).alias("_kept")))
@@ -63,7 +65,7 @@ def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order ids carried by two or more accepted records."""
-    return (Star.from_dir(spark, data_dir).order_records
+    return (Star.from_dir(spark, data_dir).records("order_id", "status")
             .groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("records"),
                  F.count_if(F.col("status") == "Cancelled").alias("cancelled"))
@@ -97,7 +99,7 @@ def high_value_threshold(rules: DataFrame) -> DataFrame:
 
 def high_value_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact orders above the high-value rule's threshold."""
-    fact = Star.from_dir(spark, data_dir).fact_orders
+    fact = Star.from_dir(spark, data_dir).kept_with_masters
     threshold = F.broadcast(high_value_threshold(Inputs(spark, data_dir).check_rules))
     return (fact.crossJoin(threshold)
             .filter(F.col("total_amount") > F.col("_threshold"))
@@ -190,7 +192,7 @@ def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions per order id, first and last status and batch, and which
     record the fact kept."""
     star = Star.from_dir(spark, data_dir)
-    hist = (star.order_records.groupBy("order_id")
+    hist = (star.records("order_id", "status", "batch_id").groupBy("order_id")
             .agg(F.count(F.lit(1)).alias("versions"),
                  F.min_by("status", _arrival()).alias("first_status"),
                  F.max_by("status", _arrival()).alias("last_status"),
@@ -224,7 +226,8 @@ def late_arrivals(spark: SparkSession, data_dir: str, late_days: int = 7) -> Dat
     ``late_days`` after their order date, and the longest delay."""
     inputs = Inputs(spark, data_dir)
     star = Star.from_dir(spark, data_dir)
-    per_text = (star.order_records.groupBy("batch_id", "source_file", "order_date")
+    per_text = (star.records("batch_id", "order_date")
+                .groupBy("batch_id", "source_file", "order_date")
                 .agg(F.count(F.lit(1)).alias("_n")))
     arrival = (inputs.load_batches.groupBy("batch_id", "source_file")
                .agg(F.min("arrived_at").alias("_arrived")))
@@ -378,7 +381,7 @@ def category_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     prod = (star.product_records.filter(F.col("category").isNotNull())
             .groupBy(F.col("category").alias("variant"))
             .agg(F.count(F.lit(1)).alias("product_records")))
-    orde = (star.order_records.filter(F.col("category").isNotNull())
+    orde = (star.records("category").filter(F.col("category").isNotNull())
             .groupBy(F.col("category").alias("variant"))
             .agg(F.count(F.lit(1)).alias("order_records")))
     variants = (prod.join(orde, "variant", "full")

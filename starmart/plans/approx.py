@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.numbers import MONEY_SUM
 from ..operators.joins import broadcast_if_small
 from .reports import ReportInputs, customer_spend
+from .star import Star
 
 QUANTILES = (0.5, 0.9, 0.99)
 # percentile_approx accuracy: rank error at most n / ACCURACY (well inside 1%).
@@ -48,10 +49,10 @@ def approx_top_products(spark: SparkSession, data_dir: str, share: float = 0.01)
     Counting per product is a hash aggregate combined map-side (one partial
     row per product and task), which is cheaper than a sketch and exact, so
     every product above the share is found and none below it."""
-    r = ReportInputs.from_dir(spark, data_dir)
-    per_product = r.fact.groupBy(r.product_key).agg(F.count(F.lit(1)).alias("orders"))
-    keyed = per_product.join(r.dim_product.select(*{r.product_key, "product_sk"}),
-                             r.product_key)
+    star = Star.from_dir(spark, data_dir)
+    per_product = (star.fact_by_ids.groupBy("product_id")
+                   .agg(F.count(F.lit(1)).alias("orders")))
+    keyed = per_product.join(star.dim_product.select("product_id", "product_sk"), "product_id")
     total = keyed.agg(F.sum("orders").alias("_n"))
     return (keyed.crossJoin(total)
             .filter(F.col("orders") >= F.col("_n") * F.lit(share))

@@ -37,10 +37,11 @@ def _now() -> dt.datetime:
 
 
 def star_quality_inputs(star: Star) -> QualityInputs:
-    """Rule inputs computed in memory from the feeds."""
+    """Rule inputs computed in memory from the feeds. No rule reads fact_sk,
+    so the fact is given with its keys but without numbering."""
     return QualityInputs(
-        raw_orders=lambda: star.order_records,
-        fact_orders=lambda: star.fact_orders,
+        raw_orders=lambda: star.records("order_id", "total_amount"),
+        fact_orders=lambda: star.kept_with_masters,
         dim_customer=lambda: star.dim_customer,
         dim_product=lambda: star.dim_product,
         dim_date=lambda: star.dim_date,

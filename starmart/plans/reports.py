@@ -36,8 +36,10 @@ class ReportInputs:
 
     @classmethod
     def from_star(cls, star: Star) -> "ReportInputs":
-        return cls(star.fact_by_ids, star.dim_customer, star.dim_product, star.dim_date,
-                   "customer_id", "product_id")
+        """Reports over the feeds join on natural ids, so the dimensions are
+        given without surrogate keys (no numbering pass is needed)."""
+        return cls(star.fact_by_ids, star.customer_attributes, star.product_attributes,
+                   star.dim_date, "customer_id", "product_id")
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "ReportInputs":

@@ -119,6 +119,14 @@ class Star:
         """Accepted order records, each (source_file, line_no) once."""
         return distinct_records(self.orders_accepted)
 
+    def records(self, *cols: str) -> DataFrame:
+        """Accepted order records, each (source_file, line_no) once, with only
+        ``cols`` besides that key. Copies agree in every column, so the
+        narrow de-duplication counts the same records while shuffling only
+        the columns a query needs."""
+        keep = ["source_file", "line_no"] + [c for c in cols if c not in ("source_file", "line_no")]
+        return distinct_records(self.orders_accepted.select(*keep))
+
     @cached_property
     def customers_accepted(self) -> DataFrame:
         return accepted(self.customer_feed.select(*CUSTOMER_FIELDS, *LOAD_COLUMNS),
@@ -150,6 +158,20 @@ class Star:
         typed = first.withColumn("unit_price", strict_decimal("unit_price", MONEY))
         return number_by_arrival(typed, "product_sk")
 
+    @cached_property
+    def customer_attributes(self) -> DataFrame:
+        """dim_customer's rows by natural id without surrogate keys (what
+        reports joined on the natural id need; no numbering pass)."""
+        return first_records(self.customers_accepted, "customer_id").select(
+            *[c for c in DIM_CUSTOMER_COLUMNS if c != "customer_sk"])
+
+    @cached_property
+    def product_attributes(self) -> DataFrame:
+        """dim_product's rows by natural id without surrogate keys."""
+        return (first_records(self.products_accepted, "product_id")
+                .withColumn("unit_price", strict_decimal("unit_price", MONEY))
+                .select(*[c for c in DIM_PRODUCT_COLUMNS if c != "product_sk"]))
+
     @property
     def dim_customer(self) -> DataFrame:
         return self.dim_customer_full.select(*DIM_CUSTOMER_COLUMNS)
@@ -215,7 +237,7 @@ class Star:
         executor memory and disk while several actions reuse them; a lost
         block is recomputed from its lineage. Released on exit."""
         names = names or ("order_records", "dim_customer_full", "dim_product_full",
-                          "dim_date", "kept_orders", "kept_with_masters", "fact_orders")
+                          "dim_date", "kept_orders", "kept_with_masters")
         frames = [getattr(self, n) for n in names]
         for f in frames:
             f.persist()
