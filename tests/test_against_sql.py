@@ -5,14 +5,14 @@ from __future__ import annotations
 
 import pytest
 
-from starmart.plans import analytics, pipeline, reports, star_sql
+from starmart.plans import analytics, jobs, reports, star_sql
 from tests.compare import assert_same, data_dir, duck
 
 CASES = [
-    ("build_dim_customer", pipeline.build_dim_customer, star_sql.BUILD_DIM_CUSTOMER_SQL),
-    ("build_dim_product", pipeline.build_dim_product, star_sql.BUILD_DIM_PRODUCT_SQL),
-    ("build_dim_date", pipeline.build_dim_date, star_sql.BUILD_DIM_DATE_SQL),
-    ("build_fact_orders", pipeline.build_fact_orders, star_sql.BUILD_FACT_ORDERS_SQL),
+    ("build_dim_customer", jobs.build_dim_customer, star_sql.BUILD_DIM_CUSTOMER_SQL),
+    ("build_dim_product", jobs.build_dim_product, star_sql.BUILD_DIM_PRODUCT_SQL),
+    ("build_dim_date", jobs.build_dim_date, star_sql.BUILD_DIM_DATE_SQL),
+    ("build_fact_orders", jobs.build_fact_orders, star_sql.BUILD_FACT_ORDERS_SQL),
     ("sales_by_category", reports.sales_by_category, reports.SALES_BY_CATEGORY_SQL),
     ("sales_by_month", reports.sales_by_month, reports.SALES_BY_MONTH_SQL),
     ("customer_spend", reports.customer_spend_report, reports.CUSTOMER_SPEND_SQL),

@@ -6,7 +6,7 @@ import decimal
 
 import pytest
 
-from starmart.plans import analytics, ingest, pipeline, reports
+from starmart.plans import analytics, ingest, jobs, reports
 from tests.fixtures import write_folder
 
 D = decimal.Decimal
@@ -48,7 +48,7 @@ def test_reloading_a_batch_changes_nothing(spark, folder, tmp_path):
 
 
 def test_table_sizes(spark, folder):
-    got = {r.table_name: r.rows for r in pipeline.table_row_counts(spark, folder).collect()}
+    got = {r.table_name: r.rows for r in jobs.table_row_counts(spark, folder).collect()}
     assert got["dim_customer"] == 3
     assert got["dim_product"] == 2
     assert got["dim_date"] == 5
@@ -88,11 +88,11 @@ def test_statuses(spark, folder):
 
 
 def test_quality_rules_and_gate(spark, folder):
-    res = pipeline.run_quality_checks(spark, folder).orderBy("position").collect()
+    res = jobs.run_quality_checks(spark, folder).orderBy("position").collect()
     assert [r.result for r in res] == [0, 1, 1, 1, 0, 8, 0, 1, 2, 1]
     assert [r.status for r in res].count("PASS") == 5
     assert all(r.error is None for r in res)
-    gate = pipeline.quality_gate(spark, folder).first()
+    gate = jobs.quality_gate(spark, folder).first()
     assert gate.gate_open is True and list(gate.failed_critical) == []
 
 
@@ -109,12 +109,12 @@ def test_high_value_threshold_is_strict(spark, folder):
 
 
 def test_daily_run_exports_when_open(spark, folder):
-    r = pipeline.daily_run(spark, folder).first()
+    r = jobs.daily_run(spark, folder).first()
     assert (r.fact_rows, r.failed, r.gate_open, r.exported) == (8, 5, True, True)
 
 
 def test_dashboard_document_order(spark, folder):
-    doc = pipeline.dashboard_export(spark, folder).first()
+    doc = jobs.dashboard_export(spark, folder).first()
     assert [c.category for c in doc.sales_by_category] == ["Furniture", "Stationery"]
     assert [m.year_month for m in doc.sales_by_month] == ["2024-01", "2024-03", "2024-12"]
     assert [c.customer_name for c in doc.top_customers] == ["Ann", "Bo", "Bo"]

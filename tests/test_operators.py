@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import lenient_decimal, lenient_int
 from starmart.operators.keys import dense_number
-from starmart.plans import approx, landing, pipeline, reports
+from starmart.plans import approx, jobs, landing, reports
 from starmart.plans.quality import QualityInputs, evaluate_rules, gate
 from starmart.plans.star import Star
 from tests.fixtures import (BATCHES_SCHEMA, CHECK_RULES, RULES_SCHEMA, customer_rows,
@@ -82,7 +82,7 @@ def test_failing_rule_is_error_and_keeps_gate_open(spark, tmp_path):
     def broken():
         raise FileNotFoundError("raw_orders is missing")
 
-    q = pipeline.star_quality_inputs(star)
+    q = jobs.star_quality_inputs(star)
     q = QualityInputs(broken, q.fact_orders, q.dim_customer, q.dim_product, q.dim_date,
                       q.agg_sales_by_category)
     res = {r.check: r for r in evaluate_rules(spark, _rules_df(spark), q).collect()}
@@ -95,11 +95,11 @@ def test_failing_rule_is_error_and_keeps_gate_open(spark, tmp_path):
 
 def test_empty_fact_closes_gate_and_skips_export(spark, tmp_path):
     folder = write_folder(spark, str(tmp_path / "empty"), orders=[])
-    r = pipeline.daily_run(spark, folder).first()
+    r = jobs.daily_run(spark, folder).first()
     assert (r.fact_rows, r.gate_open, r.exported) == (0, False, False)
     k = reports.kpis(spark, folder).first()
     assert tuple(k) == (0, None, None, 0)
-    g = pipeline.quality_gate(spark, folder).first()
+    g = jobs.quality_gate(spark, folder).first()
     assert list(g.failed_critical) == ["fact_not_empty"]
 
 
@@ -117,10 +117,10 @@ def test_batch_loop_resumes_and_matches_as_of_fact(spark, tmp_path):
                           products=product_rows())
     store = TableStore(spark, str(tmp_path / "wh"))
     inputs = Inputs(spark, folder)
-    assert pipeline.run_incremental(spark, inputs, store, stop_after=1) == [1]
-    assert pipeline.run_incremental(spark, inputs, store) == [2]
-    assert pipeline.run_incremental(spark, inputs, store) == []
-    got = pipeline.Warehouse(store).table("fact_orders")
+    assert jobs.run_incremental(spark, inputs, store, stop_after=1) == [1]
+    assert jobs.run_incremental(spark, inputs, store) == [2]
+    assert jobs.run_incremental(spark, inputs, store) == []
+    got = jobs.Warehouse(store).table("fact_orders")
     want = Star.from_dir(spark, folder).fact_full(as_of_batch=True).select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     facts = {r.order_id: r for r in got.collect()}
@@ -154,14 +154,14 @@ def test_approx_results_within_bounds(spark):
 def test_report_plans_have_no_python_udfs(spark):
     folder = "/".join([__import__("os").environ["TEST_DATA_DIR"], "sf0.001"])
     for q in (reports.sales_by_category, reports.kpis, reports.customer_rank,
-              pipeline.build_fact_orders):
+              jobs.build_fact_orders):
         plan = q(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
 def test_fact_csv_round_trip(spark, tmp_path):
     folder = write_folder(spark, str(tmp_path / "csv"))
-    back = {r.order_id: r for r in pipeline.export_fact_csv(spark, folder).collect()}
+    back = {r.order_id: r for r in jobs.export_fact_csv(spark, folder).collect()}
     fact = {r.order_id: r for r in Star.from_dir(spark, folder).fact_orders.collect()}
     assert set(back) == set(fact)
     for oid, r in fact.items():
