@@ -198,6 +198,12 @@ INGEST_SUMMARY_SQL = " UNION ALL ".join(
         FROM ({_classified_sql(e)}) GROUP BY batch_id"""
     for e in ("orders", "products", "customers"))
 
+QUARANTINE_REJECTED_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{e}' AS entity, batch_id, source_file, line_no, reason, "
+    f"concat_ws('|', {', '.join(f'coalesce({f}, {chr(39)}{chr(39)})' for f in ENTITY_FIELDS[e])}) "
+    f"AS record FROM ({_classified_sql(e)}) WHERE reason IS NOT NULL"
+    for e in ("orders", "products", "customers"))
+
 REJECTED_SQL = " UNION ALL ".join(
     f"SELECT '{e}' AS entity, batch_id, source_file, line_no, reason "
     f"FROM ({_classified_sql(e)}) WHERE reason IS NOT NULL"
