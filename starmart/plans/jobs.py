@@ -174,8 +174,8 @@ def build_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dimensions and then fact_orders; returns the fact."""
     star = Star.from_dir(spark, data_dir)
     w = Warehouse(_fresh(spark, "fact"))
-    w.extend_dim_customer(star.customers_accepted)
-    w.extend_dim_product(star.products_accepted)
+    run_all([lambda: w.extend_dim_customer(star.customers_accepted),
+             lambda: w.extend_dim_product(star.products_accepted)])
     w.extend_fact(star.orders_accepted)
     return w.table("fact_orders")
 
@@ -200,9 +200,9 @@ def refresh_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _fresh(spark, "aggregates")
     star = Star.from_dir(spark, data_dir)
     w = Warehouse(store)
-    w.extend_dim_date(star.orders_accepted)
-    w.extend_dim_customer(star.customers_accepted)
-    w.extend_dim_product(star.products_accepted)
+    run_all([lambda: w.extend_dim_date(star.orders_accepted),
+             lambda: w.extend_dim_customer(star.customers_accepted),
+             lambda: w.extend_dim_product(star.products_accepted)])
     w.extend_fact(star.orders_accepted)
     return w.refresh_aggregates()
 
