@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import calendar_columns, date_key, parse_order_date
 from ..functions.numbers import MONEY, lenient_decimal, lenient_int, strict_decimal
 from ..operators.dedup import distinct_records, first_per_key
-from ..operators.joins import broadcast_if_small
+from ..operators.joins import lookup
 from ..operators.keys import arrival_blocks, dense_number
 from ..operators.validate import accepted
 from ..schemas import (ARRIVAL_ORDER, CUSTOMER_FIELDS, LOAD_COLUMNS, ORDER_FIELDS,
@@ -203,14 +203,13 @@ class Star:
 
         A dimension whose size is checked to be small is broadcast, so the
         order rows are not shuffled to a hot customer or product; a larger
-        one is a shuffle join that adaptive execution splits when skewed."""
-        cust = broadcast_if_small(self.dim_customer_full.select(
-            "customer_id", "customer_sk", F.col("src_batch_id").alias("_cust_batch")))
-        prod = broadcast_if_small(self.dim_product_full.select(
-            "product_id", "product_sk", F.col("src_batch_id").alias("_prod_batch")))
-        return (self.kept_orders
-                .join(cust, "customer_id", "left")
-                .join(prod, "product_id", "left"))
+        one is joined with hot keys salted over several tasks."""
+        cust = self.dim_customer_full.select(
+            "customer_id", "customer_sk", F.col("src_batch_id").alias("_cust_batch"))
+        prod = self.dim_product_full.select(
+            "product_id", "product_sk", F.col("src_batch_id").alias("_prod_batch"))
+        with_cust = lookup(self.kept_orders, cust, "customer_id", "order_id")
+        return lookup(with_cust, prod, "product_id", "order_id")
 
     def fact_full(self, as_of_batch: bool = False) -> DataFrame:
         """The fact with keys and origin columns.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..schemas import (AGG_SALES_BY_CATEGORY, AGG_SALES_BY_MONTH, AGG_TOP_CUSTOMERS,
                        DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_ORDERS, ORIGIN_COLUMNS)
 from ..operators.concurrent import run_all
-from ..operators.joins import broadcast_if_small
+from ..operators.joins import lookup
 from ..sources.store import TableStore
 from .ingest import read_raw
 from .reports import ReportInputs, category_sales, customer_spend, month_sales
@@ -118,9 +118,10 @@ class Warehouse:
         new = first.join(stored.select("order_id"), "order_id", "left_anti")
         typed = new.select("order_id", "customer_id", "product_id", *typed_order_columns(),
                            "status", "src_batch_id", "src_line_no", "src_file")
-        cust = broadcast_if_small(self.stored("dim_customer").select("customer_id", "customer_sk"))
-        prod = broadcast_if_small(self.stored("dim_product").select("product_id", "product_sk"))
-        keyed = (typed.join(cust, "customer_id", "left").join(prod, "product_id", "left"))
+        cust = self.stored("dim_customer").select("customer_id", "customer_sk")
+        prod = self.stored("dim_product").select("product_id", "product_sk")
+        keyed = lookup(lookup(typed, cust, "customer_id", "order_id"),
+                       prod, "product_id", "order_id")
         numbered = number_by_arrival(keyed, "fact_sk", _max_key(stored, "fact_sk"))
         self.store.append(numbered.select(*FACT_COLUMNS, "src_batch_id", "src_line_no",
                                           "src_file"), "fact_orders")

@@ -169,3 +169,18 @@ def test_fact_csv_round_trip(spark, tmp_path):
         assert b.total_amount == str(r.total_amount)
         assert (b.customer_sk or None) == (None if r.customer_sk is None else str(r.customer_sk))
         assert b.status == r.status or (b.status in (None, "") and r.status == "")
+
+
+def test_salted_lookup_equals_plain_join(spark):
+    from starmart.operators.joins import salted_lookup
+    # One hot key (k1) holding most rows, a rare key, a key missing from the
+    # dimension and a NULL key.
+    big_rows = [(f"r{i}", "k1") for i in range(40)] + [("r40", "k2"), ("r41", "k9"),
+                                                       ("r42", None)]
+    big = spark.createDataFrame(big_rows, "row_id string, k string")
+    dim = spark.createDataFrame([("k1", 1), ("k2", 2), ("k3", 3)], "k string, sk int")
+    got = salted_lookup(big, dim, "k", "row_id", "left", hot_rows=10, salts=4)
+    want = big.join(dim, "k", "left")
+    assert got.count() == 43
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+    assert want.exceptAll(got.select(*want.columns)).count() == 0
