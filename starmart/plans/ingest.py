@@ -27,7 +27,6 @@ from .star_sql import blank_sql
 
 QUARANTINE = "quarantine"
 QUARANTINE_COLUMNS = ["entity", "batch_id", "source_file", "line_no", "reason", "record"]
-SUMMARY_COLUMNS = ["table_name", "batch_id", "loaded", "skipped"]
 
 
 def classified_records(feed: DataFrame, entity: str) -> DataFrame:

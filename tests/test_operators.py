@@ -11,8 +11,8 @@ from starmart.operators.keys import dense_number
 from starmart.plans import approx, jobs, landing, reports
 from starmart.plans.quality import QualityInputs, evaluate_rules, gate
 from starmart.plans.star import Star
-from tests.fixtures import (BATCHES_SCHEMA, CHECK_RULES, RULES_SCHEMA, customer_rows,
-                            order_rows, product_rows, write_folder)
+from tests.fixtures import (CHECK_RULES, RULES_SCHEMA, customer_rows, order_rows,
+                            product_rows, write_folder)
 
 
 def test_dense_number_matches_brute_force_for_any_partitioning(spark):
