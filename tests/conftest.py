@@ -13,7 +13,8 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from starmart.session import build_session
-    session = build_session("local[4]", app_name="starmart-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app_name="starmart-tests", shuffle_partitions=8,
+                            extra_conf={"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = str(tmp_path_factory.mktemp("checkpoints"))
