@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,15 +63,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not _is_local(spark):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder")
     root = tempfile.mkdtemp(prefix="starmart-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder under the checkpoint root for one run's tables."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A path under the checkpoint root that no other run uses.
+
+    Spark's writers create the folder on the file system the path belongs to.
+    """
+    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
