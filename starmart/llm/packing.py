@@ -27,19 +27,27 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 class WordTokenizer:
     """Token ids of texts for a vocabulary that never joins words across white space.
 
-    Ids are kept per word in a cache of at most ``cache_words`` entries, so a
-    frequent word is tokenised once per task.
+    Ids are kept per word in a cache of about ``cache_words`` entries at most, so a
+    frequent word is tokenised once per task. New words are tokenised together,
+    as one text, and told apart by their places in it.
     """
 
-    def __init__(self, path: str, cache_words: int = 400_000):
+    def __init__(self, path: str, cache_words: int = 600_000):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         self._cache: dict[str, bytes] = {}
         self._cache_words = cache_words
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.asarray(e.ids, "<u4").tobytes()
-                for e in self._tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids = np.asarray(found.ids, "<u4").tobytes()
+        places = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
+        starts = np.cumsum([0] + [len(w) + 1 for w in words])
+        bounds = (4 * np.searchsorted(places, starts)).tolist()
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
+
+    def _encode_text(self, text: str) -> bytes:
+        return np.asarray(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
@@ -50,8 +58,8 @@ class WordTokenizer:
         new = {w for words in split if words for w in words if w not in cache}
         if new:
             new = list(new)
-            cache.update(zip(new, self._encode(new)))
-        return [b"".join([cache[w] for w in words]) if words is not None else self._encode([text])[0]
+            cache.update(zip(new, self._encode_words(new)))
+        return [b"".join([cache[w] for w in words]) if words is not None else self._encode_text(text)
                 for words, text in zip(split, texts)]
 
 
