@@ -25,7 +25,7 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
 class WordTokenizer:
-    """Token ids of texts for a vocabulary that never joins words across white space.
+    """Token ids of texts for a lower-case vocabulary that never joins words across white space.
 
     Ids are kept per word in a cache of about ``cache_words`` entries at most, so a
     frequent word is tokenised once per task. New words are tokenised together,
@@ -49,19 +49,40 @@ class WordTokenizer:
     def _encode_text(self, text: str) -> bytes:
         return np.asarray(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _add(self, new: set[str]) -> None:
+        """Tokenise words that are not in the cache.
+
+        A full stop or comma after a letter is a token of its own, so such a word
+        takes the ids of the word without it.
+        """
+        cache = self._cache
+        ended = {w for w in new if w[-1] in ".," and w[-2:-1].lower().isalpha()}
+        plain = [w for w in (new - ended) | {w[:-1] for w in ended} | {".", ","} if w not in cache]
+        if plain:
+            cache.update(zip(plain, self._encode_words(plain)))
+        for w in ended:
+            cache[w] = cache[w[:-1]] + cache[w[-1]]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
-        split = [t.split() if not any(c in t for c in SEPARATORS) else None for t in texts]
+        split = [self._words(t) for t in texts]
         if len(self._cache) > self._cache_words:
             self._cache.clear()
         cache = self._cache
         new = {w for words in split if words for w in words if w not in cache}
         if new:
-            new = list(new)
-            cache.update(zip(new, self._encode_words(new)))
+            self._add(new)
         return [b"".join([cache[w] for w in words]) if words is not None else self._encode_text(text)
                 for words, text in zip(split, texts)]
 
+    @staticmethod
+    def _words(text: str) -> list[str] | None:
+        """The text's words, lower-cased as the vocabulary has them; None if it must be read whole."""
+        if any(c in text for c in SEPARATORS):
+            return None
+        # Marks of special tokens must keep their case, and a final sigma has a lower case of its own.
+        return (text if "<|" in text or "\u03a3" in text else text.lower()).split()
+
 
 def plan_sequences(lengths: np.ndarray, capacity: int, linear: float, quadratic: float
                    ) -> tuple[int, list[tuple[int, int, int, int, int]]]:
