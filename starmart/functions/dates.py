@@ -55,4 +55,5 @@ def calendar_columns(d: Column | str) -> list[Column]:
 
 def date_of_key(k: Column | str) -> Column:
     """The date a yyyymmdd integer key names (NULL for NULL)."""
-    return F.to_date(_col(k).cast("string"), "yyyyMMdd")
+    key = _col(k).cast("int")
+    return F.make_date(F.floor(key / 10000).cast("int"), F.floor(key / 100).cast("int") % 100, key % 100)

@@ -70,7 +70,7 @@ def load_feed(feed: DataFrame, entity: str, store: TableStore,
     table and the rejected ones to quarantine, each replacing only the
     batches the feed holds. Returns loaded/skipped counts per batch, read
     from what was written."""
-    load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    load_time = load_time or dt.datetime.now(dt.timezone.utc)
     # Both writes read the same de-duplicated records; keep them for the
     # second (lost blocks are recomputed from the feed).
     records = classified_records(feed, entity).persist()

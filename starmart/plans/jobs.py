@@ -33,7 +33,7 @@ DASHBOARD = "reports/dashboard"
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def star_quality_inputs(star: Star) -> QualityInputs:

@@ -184,3 +184,9 @@ def test_salted_lookup_equals_plain_join(spark):
     assert got.count() == 43
     assert got.select(*want.columns).exceptAll(want).count() == 0
     assert want.exceptAll(got.select(*want.columns)).count() == 0
+
+
+def test_date_of_key_takes_early_years(spark):
+    from starmart.functions.dates import date_of_key
+    keys = spark.createDataFrame([(240105,), (20240229,), (None,)], "k int")
+    assert [str(r[0]) for r in keys.select(date_of_key("k")).collect()] == ["0024-01-05", "2024-02-29", "None"]
