@@ -18,8 +18,8 @@ from ..functions.text import strip_whitespace
 from ..operators.dedup import last_per_key
 from ..schemas import ARRIVAL_ORDER
 from ..sources.feeds import Inputs
-from .reports import (ReportInputs, category_sales, customer_spend, daily_sales,
-                      headline_kpis, month_sales, spend_order)
+from ..sources.store import written_once
+from .reports import ReportInputs, customer_spend, daily_sales, month_sales, spend_order
 from .star import Star, typed_order_columns
 from .star_sql import (REPORT_CTES, STAR_CTES, lenient_decimal_sql, lenient_int_sql,
                        order_date_sql, date_sk_sql, ratio_sql, strict_decimal_sql)
@@ -75,13 +75,13 @@ def duplicate_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue = category revenue + revenue of orders without a product."""
     r = ReportInputs.from_dir(spark, data_dir)
-    total = headline_kpis(r).select("total_revenue")
-    cats = category_sales(r).agg(F.sum("total_revenue").alias("category_revenue"))
     per_product = r.fact.groupBy(r.product_key).agg(F.sum("total_amount").alias("_rev"))
-    orphan = (per_product.join(r.dim_product.select(r.product_key), r.product_key, "left_anti")
-              .agg(F.sum("_rev").alias("orphan_revenue")))
+    known = r.dim_product.select(r.product_key, F.lit(True).alias("_known"))
     z = F.lit(0).cast(MONEY_SUM)
-    return (total.crossJoin(cats).crossJoin(orphan)
+    return (per_product.join(known, r.product_key, "left")
+            .agg(F.sum("_rev").alias("total_revenue"),
+                 F.sum(F.when(F.col("_known"), F.col("_rev"))).alias("category_revenue"),
+                 F.sum(F.when(F.col("_known").isNull(), F.col("_rev"))).alias("orphan_revenue"))
             .select(F.coalesce(F.col("total_revenue"), z).cast(MONEY_SUM).alias("total_revenue"),
                     F.coalesce(F.col("category_revenue"), z).cast(MONEY_SUM)
                     .alias("category_revenue"),
@@ -308,16 +308,18 @@ def repeat_customer_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_recency_frequency_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency (days), frequency and monetary value of every buyer."""
     r = ReportInputs.from_dir(spark, data_dir)
-    last = (r.fact.groupBy(r.customer_key).agg(F.max("date_sk").alias("_last")))
-    latest = r.fact.agg(F.max("date_sk").alias("_latest"))
-    spend = customer_spend(r)
-    keyed = spend.join(r.dim_customer.select(*{r.customer_key, "customer_id"}), "customer_id")
-    return (keyed.join(last, r.customer_key, "left").crossJoin(latest)
+    per_customer = written_once(
+        r.fact.groupBy(r.customer_key).agg(F.sum("total_amount").alias("_rev"),
+                                           F.count(F.lit(1)).alias("_n"),
+                                           F.max("date_sk").alias("_last")), "customer-orders")
+    latest = per_customer.agg(F.max("_last").alias("_latest"))
+    return (per_customer.join(r.dim_customer.select(*{r.customer_key, "customer_id"}), r.customer_key)
+            .crossJoin(latest)
             .select("customer_id", date_of_key("_last").alias("last_order_date"),
                     F.datediff(date_of_key("_latest"), date_of_key("_last")).cast("int")
                     .alias("recency_days"),
-                    F.col("order_count").alias("frequency"),
-                    F.col("total_spent").alias("monetary")))
+                    F.col("_n").alias("frequency"),
+                    F.col("_rev").cast(MONEY_SUM).alias("monetary")))
 
 
 def return_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

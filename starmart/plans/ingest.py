@@ -4,8 +4,8 @@ Each feed record is identified by (source_file, line_no); a file delivered
 twice is loaded once. A record is rejected when a required field is NULL or
 only white space; rejected records go to a quarantine table with the reason.
 Raw tables keep every field exactly as delivered and are partitioned by
-batch, and loading a batch again replaces that batch's partition, so a
-re-run or replay never duplicates rows.
+batch, and loading a batch again replaces it, so a re-run or replay never
+duplicates rows. A load log keeps the loaded and skipped records of each load.
 """
 
 from __future__ import annotations
@@ -22,10 +22,15 @@ from ..schemas import (ENTITY_FIELDS, FEED_TABLE, LOAD_COLUMNS, RAW_SCHEMAS, RAW
                        REQUIRED_FIELDS)
 from ..session import new_work_dir
 from ..sources.feeds import Inputs, read_input
-from ..sources.store import TableStore, path_exists
+from ..sources.store import TableStore
 from .star_sql import blank_sql
 
 QUARANTINE = "quarantine"
+UNKNOWN = "unknown"  # entity of files that the delivery log does not name
+QUARANTINE_SCHEMA = ("batch_id bigint, source_file string, line_no bigint, reason string, "
+                     "record string")
+LOAD_LOG = "load_log"
+LOAD_LOG_SCHEMA = "batch_id bigint, loaded bigint, skipped bigint, logged_at timestamp"
 QUARANTINE_COLUMNS = ["entity", "batch_id", "source_file", "line_no", "reason", "record"]
 
 
@@ -64,54 +69,72 @@ def batch_counts(records: DataFrame, table_name: str) -> DataFrame:
             .select(F.lit(table_name).alias("table_name"), "batch_id", "loaded", "skipped"))
 
 
+def replace_batches(store: TableStore, entity: str, accepted: DataFrame, rejected: DataFrame,
+                    counts: DataFrame) -> DataFrame:
+    """Replace the delivered batches of one entity in ``store``.
+
+    Writing replaces the partitions that receive rows. ``counts`` (batch_id,
+    loaded, skipped) covers every delivered batch and is added to the load
+    log, by which readers leave out a partition whose batch was last loaded
+    without such rows. Returns this load's entries of the log."""
+    store.replace_partitions(accepted, RAW_TABLE[entity], "batch_id")
+    store.replace_partitions(rejected, f"{QUARANTINE}/entity={entity}", "batch_id")
+    log, now = f"{LOAD_LOG}/entity={entity}", dt.datetime.now(dt.timezone.utc)
+    stamp = F.lit(now).cast("timestamp")
+    store.append(counts.select("batch_id", "loaded", "skipped", stamp.alias("logged_at")), log)
+    return store.read(log, LOAD_LOG_SCHEMA).filter(F.col("logged_at") == stamp).drop("logged_at")
+
+
+def latest_loads(store: TableStore, entity: str) -> DataFrame:
+    """Loaded and skipped records of each batch when it was last loaded."""
+    last = F.max_by(F.struct("loaded", "skipped"), "logged_at").alias("last")
+    return (store.read(f"{LOAD_LOG}/entity={entity}", LOAD_LOG_SCHEMA)
+            .groupBy("batch_id").agg(last).select("batch_id", "last.loaded", "last.skipped"))
+
+
 def load_feed(feed: DataFrame, entity: str, store: TableStore,
-              load_time: dt.datetime | None = None, count: bool = True) -> DataFrame | None:
-    """Ingest one feed into ``store``: write the accepted records to the raw
-    table and the rejected ones to quarantine, each replacing only the
-    batches the feed holds. Returns loaded/skipped counts per batch, read
-    from what was written."""
+              load_time: dt.datetime | None = None) -> DataFrame:
+    """Ingest one feed into ``store``: accepted records go to the raw table,
+    rejected ones to quarantine, each replacing the batches the feed holds.
+    Returns loaded and skipped records per batch."""
     load_time = load_time or dt.datetime.now(dt.timezone.utc)
-    # Both writes read the same de-duplicated records; keep them for the
-    # second (lost blocks are recomputed from the feed).
+    # All writes read the same de-duplicated records (lost blocks are
+    # recomputed from the feed).
     records = classified_records(feed, entity).persist()
-    raw_name = RAW_TABLE[entity]
     try:
-        store.replace_partitions(accepted_raw(records, entity, load_time), raw_name, "batch_id")
-        store.replace_partitions(quarantine_rows(records, entity),
-                                 f"{QUARANTINE}/entity={entity}", "batch_id")
+        loads = replace_batches(store, entity, accepted_raw(records, entity, load_time),
+                                quarantine_rows(records, entity),
+                                batch_counts(records, RAW_TABLE[entity]))
     finally:
         records.unpersist()
-    if not count:
-        return None
-    batches = records.select("batch_id").distinct()
-    loaded = (store.read(raw_name, RAW_SCHEMAS[raw_name])
-              .join(batches, "batch_id", "left_semi")
-              .groupBy("batch_id").agg(F.count(F.lit(1)).alias("loaded")))
-    skipped = (read_quarantine(store).filter(F.col("entity") == entity)
-               .join(batches, "batch_id", "left_semi")
-               .groupBy("batch_id").agg(F.count(F.lit(1)).alias("skipped")))
-    return (batches.join(loaded, "batch_id", "left").join(skipped, "batch_id", "left")
-            .select(F.lit(raw_name).alias("table_name"), "batch_id",
-                    F.coalesce("loaded", F.lit(0)).alias("loaded"),
-                    F.coalesce("skipped", F.lit(0)).alias("skipped")))
+    return loads.select(F.lit(RAW_TABLE[entity]).alias("table_name"), "batch_id", "loaded",
+                        "skipped")
+
+
+def _without_emptied(rows: DataFrame, store: TableStore, entity: str, count: str) -> DataFrame:
+    """``rows`` without batches whose last load had a ``count`` of 0."""
+    if not store.exists(f"{LOAD_LOG}/entity={entity}"):
+        return rows
+    emptied = latest_loads(store, entity).filter(F.col(count) == 0).select("batch_id")
+    return rows.join(emptied, "batch_id", "left_anti")
 
 
 def read_raw(store: TableStore, entity: str) -> DataFrame:
     """A raw table in its column order."""
     name = RAW_TABLE[entity]
-    return (store.read(name, RAW_SCHEMAS[name])
+    return (_without_emptied(store.read(name, RAW_SCHEMAS[name]), store, entity, "loaded")
             .select(*ENTITY_FIELDS[entity], *LOAD_COLUMNS, "ingested_at"))
 
 
 def read_quarantine(store: TableStore) -> DataFrame:
     """The quarantine table (partitioned by entity and batch)."""
-    schema = ("batch_id bigint, source_file string, line_no bigint, reason string, "
-              "record string, entity string")
-    if path_exists(store.spark, store.path(QUARANTINE)):
-        df = store.spark.read.schema(schema).parquet(store.path(QUARANTINE))
-    else:
-        df = store.spark.createDataFrame([], schema)
-    return df.select(*QUARANTINE_COLUMNS)
+    found = None
+    for entity in (*ENTITY_FIELDS, UNKNOWN):
+        rows = store.read(f"{QUARANTINE}/entity={entity}", QUARANTINE_SCHEMA)
+        rows = (_without_emptied(rows, store, entity, "skipped")
+                .withColumn("entity", F.lit(entity)).select(*QUARANTINE_COLUMNS))
+        found = rows if found is None else found.unionByName(rows)
+    return found
 
 
 # -- queries -------------------------------------------------------------------

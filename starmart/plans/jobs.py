@@ -7,6 +7,7 @@ session's checkpoint folder when run as a query) and writes real tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from ..sources.store import TableStore
 from .export import (DASHBOARD_SCHEMA, dashboard_document, read_csv_text, read_document,
                      write_csv, write_document)
 from .ingest import load_feed
-from .quality import (REPORT_SCHEMA, QualityInputs, evaluate_rules, gate, report_document,
-                      write_report)
+from .quality import (REPORT_SCHEMA, QualityInputs, enforce_gate, evaluate_rules, gate,
+                      report_document, write_report)
 from .reports import ReportInputs, category_sales
 from .star import Star
 from .star_sql import REPORT_CTES, lenient_decimal_sql
@@ -70,17 +71,18 @@ def ingest_all(inputs: Inputs, store: TableStore, batch_id: int | None = None,
         feed = getattr(inputs, FEED_TABLE[entity])
         if batch_id is not None:
             feed = feed.filter(F.col("batch_id") == batch_id)
-        return lambda: load_feed(feed, entity, store, load_time, count=False)
+        return lambda: load_feed(feed, entity, store, load_time)
 
     run_all([load(e) for e in ("customers", "products", "orders")])
 
 
 def publish_reports(spark: SparkSession, w: Warehouse, rules: DataFrame,
-                    report_path: str, dashboard_path: str) -> tuple[DataFrame, bool]:
+                    report_path: str, dashboard_path: str,
+                    sql_checks: Mapping[str, str] | None = None) -> tuple[DataFrame, bool]:
     """Run the checks, write the quality report (before the gate decides),
     then write the dashboard document only if the gate is open. Returns the
     check results and whether the gate was open."""
-    results = evaluate_rules(spark, rules, warehouse_quality_inputs(w)).cache()
+    results = evaluate_rules(spark, rules, warehouse_quality_inputs(w), sql_checks).cache()
     write_report(report_document(results), report_path)
     is_open = bool(gate(results).first()["gate_open"])
     if is_open:
@@ -89,14 +91,20 @@ def publish_reports(spark: SparkSession, w: Warehouse, rules: DataFrame,
     return results, is_open
 
 
-def run_daily(spark: SparkSession, inputs: Inputs, store: TableStore) -> DataFrame:
+def run_daily(spark: SparkSession, inputs: Inputs, store: TableStore,
+              sql_checks: Mapping[str, str] | None = None, fail_if_closed: bool = True) -> DataFrame:
     """The daily job: ingest all files, build the warehouse, check, gate and
-    export. A closed gate skips the export and rolls nothing back."""
+    export. A closed gate skips the export and rolls nothing back; the job
+    then fails, naming the failed checks, unless ``fail_if_closed`` is off.
+    ``sql_checks`` holds the queries of further checks."""
     ingest_all(inputs, store)
     w = Warehouse(store)
     w.build()
     results, is_open = publish_reports(spark, w, inputs.check_rules,
-                                       store.path(QUALITY_REPORT), store.path(DASHBOARD))
+                                       store.path(QUALITY_REPORT), store.path(DASHBOARD),
+                                       sql_checks)
+    if fail_if_closed:
+        enforce_gate(results)
     failed = results.filter(F.col("status") == "FAIL").count()
     fact_rows = w.table("fact_orders").count()
     return spark.createDataFrame([(fact_rows, failed, is_open, is_open)],
@@ -218,7 +226,8 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily entry point: ingest, build, check, gate, export."""
-    return run_daily(spark, Inputs(spark, data_dir), _fresh(spark, "daily"))
+    return run_daily(spark, Inputs(spark, data_dir), _fresh(spark, "daily"),
+                     fail_if_closed=False)
 
 
 def incremental_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:

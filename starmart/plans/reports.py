@@ -98,12 +98,11 @@ def status_counts(r: ReportInputs) -> DataFrame:
 
 def headline_kpis(r: ReportInputs) -> DataFrame:
     """One row: orders, revenue, average order value, distinct known customers."""
-    per_customer = _presum(r.fact, [r.customer_key])
-    totals = per_customer.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_orders"),
-                              F.sum("_rev").cast(MONEY_SUM).alias("total_revenue"))
-    known = (per_customer.join(r.dim_customer.select(r.customer_key), r.customer_key, "left_semi")
-             .agg(F.count(F.lit(1)).alias("unique_customers")))
-    return (totals.crossJoin(known)
+    known = r.dim_customer.select(r.customer_key, F.lit(True).alias("_known"))
+    return (_presum(r.fact, [r.customer_key]).join(known, r.customer_key, "left")
+            .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_orders"),
+                 F.sum("_rev").cast(MONEY_SUM).alias("total_revenue"),
+                 F.count("_known").alias("unique_customers"))
             .select("total_orders", "total_revenue",
                     money_average(F.col("total_revenue"), F.col("total_orders"))
                     .alias("avg_order_value"),

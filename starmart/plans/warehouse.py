@@ -17,7 +17,7 @@ from ..schemas import (AGG_SALES_BY_CATEGORY, AGG_SALES_BY_MONTH, AGG_TOP_CUSTOM
                        DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_ORDERS, ORIGIN_COLUMNS)
 from ..operators.concurrent import run_all
 from ..operators.joins import lookup
-from ..sources.store import TableStore
+from ..sources.store import TableStore, written_once
 from .ingest import read_raw
 from .reports import ReportInputs, category_sales, customer_spend, month_sales
 from .star import (DIM_CUSTOMER_COLUMNS, DIM_DATE_COLUMNS, DIM_PRODUCT_COLUMNS,
@@ -122,7 +122,9 @@ class Warehouse:
         prod = self.stored("dim_product").select("product_id", "product_sk")
         keyed = lookup(lookup(typed, cust, "customer_id", "order_id"),
                        prod, "product_id", "order_id")
-        numbered = number_by_arrival(keyed, "fact_sk", _max_key(stored, "fact_sk"))
+        # Numbering reads its input twice: once per block of lines, once per row.
+        numbered = number_by_arrival(written_once(keyed, "new-orders"), "fact_sk",
+                                     _max_key(stored, "fact_sk"))
         self.store.append(numbered.select(*FACT_COLUMNS, "src_batch_id", "src_line_no",
                                           "src_file"), "fact_orders")
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import new_work_dir
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that holds it."""
@@ -13,6 +15,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new folder under the shared checkpoint folder and
+    read back, so that steps using it several times compute it once."""
+    path = f"{new_work_dir(df.sparkSession, label)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class TableStore:
     """Named tables under ``root``; a table not written yet reads as empty."""
 
