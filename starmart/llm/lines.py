@@ -24,7 +24,7 @@ from starmart.llm.words import words
 
 BASE = 0x9E3779B97F4A7C15
 SAME_PLACE, WITHOUT, WHOLE = 0, 1, 2
-VARIANTS = "key long, side int, place int, line_key long, doc_id long, line_no int"
+VARIANTS = "key long, side int, place int, doc_id long, line_no int"
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,13 +34,13 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     variants of a line follow from its sums up to and after each place.
     """
     inverse = np.uint64(pow(BASE, -1, 1 << 64))
-    names = ["key", "side", "place", "line_key", "doc_id", "line_no"]
+    names = ["key", "side", "place", "doc_id", "line_no"]
     for batch in batches:
         for row in range(0, batch.num_rows, 500):
             out = [[] for _ in names]
             part = batch.slice(row, 500)
             lines = zip(part.column("hashes"), *(part.column(c).to_pylist() for c in names[3:]))
-            for hashes, line_key, doc_id, line_no in lines:
+            for hashes, doc_id, line_no in lines:
                 h = np.asarray(hashes.values).view(np.uint64)
                 n = len(h)
                 powers = np.full(n, BASE, dtype=np.uint64)
@@ -53,11 +53,11 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 out[0].append(keys)
                 out[1].append(np.repeat([SAME_PLACE, WITHOUT, WHOLE], [n, n, 1]))
                 out[2].append(np.concatenate((places, places, [-1])))
-                for i, value in enumerate((line_key, doc_id, line_no), start=3):
+                for i, value in enumerate((doc_id, line_no), start=3):
                     out[i].append(np.full(2 * n + 1, value))
             if out[0]:
                 yield pa.record_batch([pa.array(np.concatenate(x), t) for x, t in zip(out, (
-                    pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32()))], names)
+                    pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32()))], names)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -94,23 +94,26 @@ def repeated_lines(docs: DataFrame, min_near_words: int = 8) -> DataFrame:
     texts = docs.join(close.select("doc_id").distinct(), "doc_id", "left_semi")
     close = stored(_lines(texts).select("doc_id", "line_no", "words").dropDuplicates(["doc_id", "line_no"])
                    .join(close, ["doc_id", "line_no"]), "close-words")
-    variants = (close.select("line_key", "doc_id", "line_no",
+    variants = (close.select("doc_id", "line_no",
                              F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
                 .mapInArrow(_variants, VARIANTS))
     variants = stored(variants, "line-variants")
     earliest = variants.groupBy("key", "side").agg(
-        F.min(F.struct("doc_id", "line_no", "line_key", "place")).alias("e"), F.count("*").alias("lines"))
+        F.min(F.struct("doc_id", "line_no", "place")).alias("e"), F.count("*").alias("lines"))
     # Lines without a word meet whole lines; the others meet their own kind.
     partner = earliest.where("side <> 0 OR lines > 1").select(
         "key", F.when(F.col("side") == SAME_PLACE, SAME_PLACE).otherwise(3 - F.col("side")).alias("side"), "e")
     matches = (variants.join(partner, ["key", "side"])
                .where(F.struct("e.doc_id", "e.line_no") < F.struct("doc_id", "line_no"))
-               .select("line_key", "place", F.col("e.line_key").alias("other_key"), F.col("e.place").alias("other_place"))
-               .dropDuplicates(["line_key", "other_key"]))
+               .select("doc_id", "line_no", "place", F.col("e.doc_id").alias("other_id"),
+                       F.col("e.line_no").alias("other_no"), F.col("e.place").alias("other_place"))
+               .dropDuplicates(["doc_id", "line_no", "other_id", "other_no"]))
     without = lambda w, at: F.when(F.col(at) < 0, F.col(w)).otherwise(
         F.concat(F.slice(w, F.lit(1), F.greatest(at, F.lit(0))), F.slice(w, F.greatest(at, F.lit(0)) + 2, F.size(w))))
-    near = (matches.join(close.select("line_key", "words"), "line_key")
-            .join(close.select(F.col("line_key").alias("other_key"), F.col("words").alias("other")), "other_key")
+    others = close.select(F.col("doc_id").alias("other_id"), F.col("line_no").alias("other_no"),
+                          F.col("words").alias("other"))
+    near = (matches.join(close.select("doc_id", "line_no", "line_key", "words"), ["doc_id", "line_no"])
+            .join(others, ["other_id", "other_no"])
             .where(without("words", "place") == without("other", "other_place"))
             .select("line_key").distinct().withColumn("near", F.lit(True)))
     keep = first.join(near, "line_key", "left").select("line_key", "first", "near")
