@@ -25,10 +25,21 @@ from starmart.llm.words import words
 BASE = 0x9E3779B97F4A7C15
 SAME_PLACE, WITHOUT, WHOLE = 0, 1, 2
 VARIANTS = "key long, side int, place int, doc_id long, line_no int"
+# What a line needs, by the half it shares with another line: variants of the
+# places outside that half, to meet lines of equal length or shorter by a word,
+# or itself, to meet lines longer by a word.
+SAME_AFTER, SAME_BEFORE, WITHOUT_AFTER, WITHOUT_BEFORE, ITSELF = 1, 2, 4, 8, 16
+
+
+def _places(n: int, half: int, after: int, before: int) -> slice:
+    """Places to delete in a line of n words that shares its first (after) or last (before) half."""
+    if not after and not before:
+        return slice(0, 0)
+    return slice(0 if before else half, n if after else n - half)
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of each line with one word deleted, and of the line itself.
+    """Hashes of each line with one word deleted, and of the line itself, as ``needs`` says.
 
     ``hashes`` has the words' hashes. A hash is a polynomial in BASE, so that all
     variants of a line follow from its sums up to and after each place.
@@ -39,8 +50,8 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in range(0, batch.num_rows, 500):
             out = [[] for _ in names]
             part = batch.slice(row, 500)
-            lines = zip(part.column("hashes"), *(part.column(c).to_pylist() for c in names[3:]))
-            for hashes, doc_id, line_no in lines:
+            lines = zip(part.column("hashes"), *(part.column(c).to_pylist() for c in ["needs", *names[3:]]))
+            for hashes, needs, doc_id, line_no in lines:
                 h = np.asarray(hashes.values).view(np.uint64)
                 n = len(h)
                 powers = np.full(n, BASE, dtype=np.uint64)
@@ -49,12 +60,17 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 less = sums[:-1] + (sums[-1] - sums[1:]) * inverse
                 places = np.arange(n)
                 same = less ^ ((places.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93))
-                keys = np.concatenate((same, less, sums[-1:])).view(np.int64)
-                out[0].append(keys)
-                out[1].append(np.repeat([SAME_PLACE, WITHOUT, WHOLE], [n, n, 1]))
-                out[2].append(np.concatenate((places, places, [-1])))
+                at_same = _places(n, n // 2, needs & SAME_AFTER, needs & SAME_BEFORE)
+                at_less = _places(n, (n - 1) // 2, needs & WITHOUT_AFTER, needs & WITHOUT_BEFORE)
+                whole = slice(0, 1 if needs & ITSELF else 0)
+                kinds = [(SAME_PLACE, same[at_same], places[at_same]), (WITHOUT, less[at_less], places[at_less]),
+                         (WHOLE, sums[-1:][whole], np.array([-1])[whole])]
+                made = [len(keys) for _, keys, _ in kinds]
+                out[0].append(np.concatenate([keys for _, keys, _ in kinds]).view(np.int64))
+                out[1].append(np.repeat([side for side, _, _ in kinds], made))
+                out[2].append(np.concatenate([at for _, _, at in kinds]))
                 for i, value in enumerate((doc_id, line_no), start=3):
-                    out[i].append(np.full(2 * n + 1, value))
+                    out[i].append(np.full(sum(made), value))
             if out[0]:
                 yield pa.record_batch([pa.array(np.concatenate(x), t) for x, t in zip(out, (
                     pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32()))], names)
@@ -66,6 +82,23 @@ def _lines(docs: DataFrame) -> DataFrame:
             .withColumn("words", words(F.col("line"))).where(F.size("words") > 0))
 
 
+def _with_words(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add their words to ``lines``, rows (doc_id, line_no, line_key, needs), from the documents.
+
+    Only the wanted lines leave a document. The key tells apart the lines of
+    documents with equal ids.
+    """
+    wanted = lines.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "line_key", "needs")).alias("wanted"))
+    # As a generator's output, the lines are split once a document and not once a wanted line.
+    texts = (docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
+             .select("doc_id", "wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines")))
+    found = texts.select("doc_id", F.inline(F.transform("wanted", lambda w: F.struct(
+        w.line_no.alias("line_no"), w.line_key.alias("line_key"), w.needs.alias("needs"),
+        F.get("lines", w.line_no).alias("line")))))
+    return (found.withColumn("words", words(F.col("line"))).drop("line")
+            .where(F.xxhash64("words") == F.col("line_key")).dropDuplicates(["doc_id", "line_no"]))
+
+
 def repeated_lines(docs: DataFrame, min_near_words: int = 8) -> DataFrame:
     """The lines to remove, as rows (doc_id, line_no), line numbers from 0.
 
@@ -86,15 +119,19 @@ def repeated_lines(docs: DataFrame, min_near_words: int = 8) -> DataFrame:
         .alias("halves")), "lines")
     first = stored(keyed.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"),
                                                  F.first("halves").alias("halves")), "first-lines")
-    halves = first.where("halves IS NOT NULL").select("line_key", F.explode("halves").alias("half"))
-    common = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
-    close = stored(halves.join(common, "half").select("line_key").distinct()
-                   .join(first.select("line_key", "first.*"), "line_key"), "close-lines")
-    # Only the documents' ids are needed to find the lines' words again.
-    texts = docs.join(close.select("doc_id").distinct(), "doc_id", "left_semi")
-    close = stored(_lines(texts).select("doc_id", "line_no", "words").dropDuplicates(["doc_id", "line_no"])
-                   .join(close, ["doc_id", "line_no"]), "close-words")
-    variants = (close.select("doc_id", "line_no",
+    # Halves 0 and 1 are the first and last of the whole line, 2 and 3 those of a line shorter by a word.
+    halves = first.where("halves IS NOT NULL").select("line_key", F.posexplode("halves").alias("kind", "half"))
+    shared = (halves.groupBy("half").agg(F.count_if(F.col("kind") < 2).alias("equal"),
+                                         F.count_if(F.col("kind") >= 2).alias("longer"))
+              .where("equal > 1 OR (equal = 1 AND longer > 0)"))
+    same = F.when(F.col("equal") > 1, F.when(F.col("kind") == 0, SAME_AFTER).otherwise(SAME_BEFORE)).otherwise(0)
+    itself = F.when(F.col("longer") > 0, ITSELF).otherwise(0)
+    needs = (F.when(F.col("kind") < 2, same.bitwiseOR(itself))
+             .when(F.col("kind") == 2, WITHOUT_AFTER).otherwise(WITHOUT_BEFORE))
+    close = (halves.join(shared, "half").groupBy("line_key").agg(F.bit_or(needs).alias("needs"))
+             .join(first.select("line_key", "first.*"), "line_key"))
+    close = stored(_with_words(docs, close), "close-lines")
+    variants = (close.select("doc_id", "line_no", "needs",
                              F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
                 .mapInArrow(_variants, VARIANTS))
     variants = stored(variants, "line-variants")

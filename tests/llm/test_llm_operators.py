@@ -55,6 +55,35 @@ def test_connected_components(spark):
     assert got == {**{i: 0 for i in range(51)}, 70: 70, 90: 70}
 
 
+def within_one_word(a, b):
+    if abs(len(a) - len(b)) > 1:
+        return False
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) <= 1
+    short, long = sorted((a, b), key=len)
+    return any(long[:i] + long[i + 1:] == short for i in range(len(long)))
+
+
+def test_repeated_lines_match_brute_force(spark):
+    draw = np.random.default_rng(5)
+    found = []
+    for _ in range(12):  # Few different words, so that runs of equal words and ties occur.
+        start = list(draw.choice(["a", "b", "c"], draw.integers(8, 13)))
+        for _ in range(12):
+            line = list(start)
+            for _ in range(draw.integers(0, 3)):
+                at = int(draw.integers(len(line)))
+                line[at:at + draw.integers(0, 2)] = list(draw.choice(["a", "b", "d"], draw.integers(0, 2)))
+            found.append(line)
+    draw.shuffle(found := [" ".join(x) for x in found])
+    texts = [(i, "\n".join(found[3 * i:3 * i + 3])) for i in range(len(found) // 3)]
+    placed = [((i, j), line.split()) for i, t in texts for j, line in enumerate(t.split("\n"))]
+    expected = {at for k, (at, a) in enumerate(placed) for _, b in placed[:k]
+                if a == b or min(len(a), len(b)) >= 8 and within_one_word(a, b)}
+    got = lines.repeated_lines(documents(spark, texts)).collect()
+    assert {tuple(r) for r in got} == expected and len(got) == len(expected)
+
+
 def test_repeated_lines(spark):
     line = "this line has more than eight words in it"
     texts = [(2, f"{line}\nkeep me"), (1, f"first\n{line}"), (3, line.replace("more", "less") + "\n\nnew"),
