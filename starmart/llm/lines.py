@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.storage import stored, table
-from starmart.llm.words import words
+from starmart.llm.words import WORD, words
 
 BASE = 0x9E3779B97F4A7C15
 SAME_PLACE, WITHOUT, WHOLE = 0, 1, 2
@@ -79,7 +79,7 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _lines(docs: DataFrame) -> DataFrame:
     return (docs.where("doc_id IS NOT NULL")
             .select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .withColumn("words", words(F.col("line"))).where(F.size("words") > 0))
+            .where(F.col("line").rlike(WORD)).withColumn("words", words(F.col("line"))))
 
 
 def _with_words(docs: DataFrame, lines: DataFrame) -> DataFrame:
