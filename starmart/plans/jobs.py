@@ -30,6 +30,7 @@ from .warehouse import AGGREGATE_TABLES, MODEL_TABLES, Warehouse
 PROGRESS = "load_progress"
 PROGRESS_SCHEMA = "batch_id bigint, completed_at timestamp"
 QUALITY_REPORT = "reports/quality_report"
+BATCH_REPORTS = "reports/quality"
 DASHBOARD = "reports/dashboard"
 
 
@@ -144,7 +145,7 @@ def run_incremental(spark: SparkSession, inputs: Inputs, store: TableStore,
             break
         ingest_all(inputs, store, batch_id=b)
         w.build(batch_id=b)
-        publish_reports(spark, w, rules, store.path(f"reports/quality/batch_id={b}"),
+        publish_reports(spark, w, rules, store.path(f"{BATCH_REPORTS}/batch_id={b}"),
                         store.path(f"reports/dashboard/batch_id={b}"))
         store.append(spark.createDataFrame([(b, _now())], PROGRESS_SCHEMA), PROGRESS)
         loaded.append(b)
@@ -237,6 +238,24 @@ def incremental_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(store).table("fact_orders")
 
 
+def stored_quality_history(store: TableStore) -> DataFrame:
+    """One row per batch from the quality reports that the batch loop has stored."""
+    reports = (store.spark.read.schema(f"{REPORT_SCHEMA}, batch_id bigint")
+               .json(store.path(BATCH_REPORTS)))
+    checks = F.transform("checks", lambda c: F.struct(*[c[f].alias(f) for f in (
+        "check", "severity", "result", "status")]))
+    errors = F.transform(F.filter("checks", lambda c: c["status"] == "ERROR"), lambda c: c["error"])
+    return reports.select("batch_id", "run_at", "total", "passed", "failed", checks.alias("checks"),
+                          errors.alias("errors"))
+
+
+def quality_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all batches one at a time; returns the quality report of each."""
+    store = _fresh(spark, "quality-history")
+    run_incremental(spark, Inputs(spark, data_dir), store)
+    return stored_quality_history(store)
+
+
 def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the quality rules on the star built from the feeds."""
     inputs = Inputs(spark, data_dir)

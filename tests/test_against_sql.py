@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from starmart.plans import analytics, jobs, reports, star_sql
+from starmart.plans import analytics, history, jobs, reports, star_sql
 from tests.compare import assert_same, data_dir, duck
 
 CASES = [
@@ -64,6 +64,8 @@ CASES = [
     ("derived_email_check", analytics.derived_email_check, analytics.DERIVED_EMAIL_CHECK_SQL),
     ("product_price_history", analytics.product_price_history,
      analytics.PRODUCT_PRICE_HISTORY_SQL),
+    ("order_lineage", history.order_lineage, history.ORDER_LINEAGE_SQL),
+    ("customer_history", history.build_customer_history, history.CUSTOMER_HISTORY_SQL),
 ]
 
 
