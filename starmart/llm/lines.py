@@ -1,102 +1,333 @@
-"""Removing lines that repeat, exactly or but for one word, across documents.
+"""Removing lines that repeat, exactly or nearly, across documents.
 
-Two lines are near when one word changed, added or dropped turns one into the
-other. Deleting one word at each place of a line gives its neighbourhood, and
-near lines have a common member: the same variant with the same place deleted,
-or one line itself. Variants are joined as hashes, each match is verified on the
-words, and of near lines the earliest stays.
+Two lines are near when few words changed, added or dropped turn one into the
+other: a tenth of the shorter line's words, but one word at least.
 
-Variants are only made for lines that share the first or the last half of their
-words with another line, which near lines always do.
+Each line is known by a few of its word n-grams: those with the smallest hashes,
+as many as it takes to have one more without common words than edits are allowed.
+Edits cannot touch all of these, so near lines share one. Lines that share an
+n-gram are compared by length, the n-gram's place and a small sketch of their
+words; for those still alike the edit distance is computed on all words.
+
+Which n-grams come first does not matter as long as all lines agree. Those that a
+sample of the documents has often come last, so that lines seldom meet by them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.jaccard import BASE, _by_size, _joined, _mixed
 from starmart.llm.storage import stored, table
-from starmart.llm.words import WORD, words
+from starmart.llm.words import words
+
+GRAM_WORDS = 4
+WORDS_AN_EDIT = 10
+CHUNK_BYTES = 2 << 20
+SAMPLE_DOCS, SAMPLE_CHARS, COMMON_FROM = 1000, 4000, 3
+SLOTS = 1 << 20
+LAST = np.uint64((1 << 64) - 1)
+# A line stands at (doc_id, version, line_no); the version, a hash of the text,
+# tells apart rows with equal ids.
+AT = ["doc_id", "version", "line_no"]
+OTHER = ["other_id", "other_version", "other_no"]
+# What is dealt out by hash: lines, n-grams of lines, and lines known to repeat.
+LINES = {"line_keys": "<u8", "line_docs": "<i8", "line_versions": "<i4", "line_nos": "<i4"}
+GRAMS = {"grams": "<u8", "tags": "<u4", "sketches": "<u4", "sizes": "<i4", "places": "<i4",
+         "gram_docs": "<i8", "gram_versions": "<i4", "gram_nos": "<i4"}
+GONE = {"gone_docs": "<i8", "gone_versions": "<i4", "gone_nos": "<i4"}
+DEALT = LINES | GRAMS | GONE
+MATCHES = ("doc_id long, version int, line_no int, gram long, sketch int, size int, place int, "
+           "other_id long, other_version int, other_no int")
+
+
+def _allowed(size: np.ndarray) -> np.ndarray:
+    """Edits between two lines, the shorter of which has ``size`` words."""
+    return np.maximum(1, size // WORDS_AN_EDIT)
+
+
+@lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of BASE and of its inverse."""
+    return tuple(np.cumprod(np.full(size, base, dtype=np.uint64), dtype=np.uint64)
+                 for base in (BASE, pow(BASE, -1, 1 << 64)))
+
+
+def _words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each word of the texts in ``data`` its hash, its text and its line number."""
+    inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    edge = np.zeros(len(data) + 1, dtype=bool)
+    edge[ends] = True
+    starts = np.flatnonzero(inside & (edge[:-1] | ~np.concatenate(([False], inside[:-1]))))
+    stops = np.flatnonzero(inside & (edge[1:] | ~np.concatenate((inside[1:], [False])))) + 1
+    powers, inverse = _powers(max(CHUNK_BYTES, 1 << len(data).bit_length()))
+    sums = np.concatenate((np.zeros(1, np.uint64),
+                           np.cumsum((data + np.uint64(1)) * powers[:len(data)], dtype=np.uint64)))
+    hashes = _mixed((sums[stops] - sums[starts]) * inverse[starts])
+    owner = np.searchsorted(ends, starts, side="right") - 1
+    breaks = np.flatnonzero(data == 0x0A)
+    return hashes, owner, np.searchsorted(breaks, starts) - np.searchsorted(breaks, ends[:-1])[owner]
+
+
+def _grams(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of the n-grams that start at each word, also of those that cross lines."""
+    grams = np.zeros(max(0, len(hashes) - width + 1), dtype=np.uint64)
+    for i in range(width):
+        grams = grams * np.uint64(BASE) + hashes[i:i + len(grams)]
+    return _mixed(grams)
 
-BASE = 0x9E3779B97F4A7C15
-SAME_PLACE, WITHOUT, WHOLE = 0, 1, 2
-VARIANTS = "key long, side int, place int, doc_id long, line_no int"
-# What a line needs, by the half it shares with another line: variants of the
-# places outside that half, to meet lines of equal length or shorter by a word,
-# or itself, to meet lines longer by a word.
-SAME_AFTER, SAME_BEFORE, WITHOUT_AFTER, WITHOUT_BEFORE, ITSELF = 1, 2, 4, 8, 16
 
+def _width(min_near_words: int) -> int:
+    return max(1, min(GRAM_WORDS, min_near_words // 2))
 
-def _places(n: int, half: int, after: int, before: int) -> slice:
-    """Places to delete in a line of n words that shares its first (after) or last (before) half."""
-    if not after and not before:
-        return slice(0, 0)
-    return slice(0 if before else half, n if after else n - half)
 
+def _common(docs: DataFrame, min_near_words: int) -> np.ndarray:
+    """For each slot of n-gram hashes, whether a frequent n-gram of a few documents falls in it."""
+    rows = docs.where("text IS NOT NULL").select(F.substring("text", 1, SAMPLE_CHARS)).limit(SAMPLE_DOCS).collect()
+    data = np.frombuffer("\n".join(r[0] for r in rows).encode(), np.uint8)
+    grams, found = np.unique(_grams(_words(data, np.array([0, len(data)]))[0], _width(min_near_words)),
+                             return_counts=True)
+    common = np.zeros(SLOTS, dtype=bool)
+    common[grams[found >= COMMON_FROM] % np.uint64(SLOTS)] = True
+    return common
 
-def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of each line with one word deleted, and of the line itself, as ``needs`` says.
 
-    ``hashes`` has the words' hashes. A hash is a polynomial in BASE, so that all
-    variants of a line follow from its sums up to and after each place.
+def _bounds(grams: np.ndarray, counts: np.ndarray, needed: np.ndarray, width: int) -> np.ndarray:
+    """Per line the hash up to which its n-grams include ``needed`` without common words.
+
+    Takes a line's smallest hash, leaves out the n-grams that overlap it, and
+    repeats. A line that runs out of n-grams needs all of them.
     """
-    inverse = np.uint64(pow(BASE, -1, 1 << 64))
-    names = ["key", "side", "place", "doc_id", "line_no"]
-    for batch in batches:
-        for row in range(0, batch.num_rows, 500):
-            out = [[] for _ in names]
-            part = batch.slice(row, 500)
-            lines = zip(part.column("hashes"), *(part.column(c).to_pylist() for c in ["needs", *names[3:]]))
-            for hashes, needs, doc_id, line_no in lines:
-                h = np.asarray(hashes.values).view(np.uint64)
-                n = len(h)
-                powers = np.full(n, BASE, dtype=np.uint64)
-                powers[0] = 1
-                sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(h * np.cumprod(powers), dtype=np.uint64)))
-                less = sums[:-1] + (sums[-1] - sums[1:]) * inverse
-                places = np.arange(n)
-                same = less ^ ((places.astype(np.uint64) + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93))
-                at_same = _places(n, n // 2, needs & SAME_AFTER, needs & SAME_BEFORE)
-                at_less = _places(n, (n - 1) // 2, needs & WITHOUT_AFTER, needs & WITHOUT_BEFORE)
-                whole = slice(0, 1 if needs & ITSELF else 0)
-                kinds = [(SAME_PLACE, same[at_same], places[at_same]), (WITHOUT, less[at_less], places[at_less]),
-                         (WHOLE, sums[-1:][whole], np.array([-1])[whole])]
-                made = [len(keys) for _, keys, _ in kinds]
-                out[0].append(np.concatenate([keys for _, keys, _ in kinds]).view(np.int64))
-                out[1].append(np.repeat([side for side, _, _ in kinds], made))
-                out[2].append(np.concatenate([at for _, _, at in kinds]))
-                for i, value in enumerate((doc_id, line_no), start=3):
-                    out[i].append(np.full(sum(made), value))
-            if out[0]:
-                yield pa.record_batch([pa.array(np.concatenate(x), t) for x, t in zip(out, (
-                    pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32()))], names)
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    return (docs.where("doc_id IS NOT NULL")
-            .select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .where(F.col("line").rlike(WORD)).withColumn("words", words(F.col("line"))))
+    bounds = np.full(len(counts), LAST)
+    lines, left, needed = np.arange(len(counts)), grams.copy(), needed.copy()
+    while len(lines):
+        starts = np.cumsum(counts) - counts
+        least = np.minimum.reduceat(left, starts)
+        owner = np.repeat(np.arange(len(lines)), counts)
+        at = np.flatnonzero(left == least[owner])
+        at = at[np.concatenate(([True], owner[at[1:]] != owner[at[:-1]]))]
+        for step in range(1 - width, width):
+            near = at + step
+            left[near[(near >= starts) & (near < starts + counts)]] = LAST
+        needed -= 1
+        bounds[lines] = least
+        more = (needed > 0) & (least < LAST)
+        left = left[more[owner]]
+        lines, counts, needed = lines[more], counts[more], needed[more]
+    return bounds
 
 
-def _with_words(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add their words to ``lines``, rows (doc_id, line_no, line_key, needs), from the documents.
+def _repeats(keys: np.ndarray, *at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which lines are the first of their key, and which stand elsewhere than the first.
 
-    Only the wanted lines leave a document. The key tells apart the lines of
-    documents with equal ids.
+    Lines of rows that are equal stand at the same place and are neither.
     """
-    wanted = lines.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "line_key", "needs")).alias("wanted"))
+    order = np.lexsort((*reversed(at), keys))
+    first = np.ones(len(keys), dtype=bool)
+    first[1:] = keys[order[1:]] != keys[order[:-1]]
+    start = order[np.flatnonzero(first)[np.cumsum(first) - 1]]
+    new, again = np.zeros(len(keys), dtype=bool), np.zeros(len(keys), dtype=bool)
+    new[order] = first
+    for column in at:
+        again[order] |= column[order] != column[start]
+    return new, again
+
+
+def _described(data: np.ndarray, ends: np.ndarray, ids: np.ndarray, versions: np.ndarray,
+               min_near_words: int, common: np.ndarray) -> dict[str, np.ndarray]:
+    """The columns of DEALT for some texts."""
+    hashes, owner, line_no = _words(data, ends)
+    if not len(hashes):
+        return {name: np.empty(0, kind) for name, kind in DEALT.items()}
+    first = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (line_no[1:] != line_no[:-1]))))
+    sizes = np.diff(np.append(first, len(hashes)))
+    line = np.repeat(np.arange(len(first)), sizes)
+    place = np.arange(len(hashes)) - first[line]
+    keys = _mixed(np.add.reduceat(_mixed(hashes + (place + 1).astype(np.uint64) * np.uint64(BASE)), first))
+    sketches = np.bitwise_xor.reduceat(np.uint32(1) << (hashes >> np.uint64(59)).astype(np.uint32), first)
+    docs, versions, nos = ids[owner[first]], versions[owner[first]], line_no[first]
+    new, again = _repeats(keys, docs, versions, nos)
+
+    width = _width(min_near_words)
+    use = new & (sizes >= max(min_near_words, 2))
+    grams = _grams(hashes, width)
+    at = np.flatnonzero(use[line[:len(grams)]] & (place[:len(grams)] + width <= sizes[line[:len(grams)]]))
+    grams = grams[at]
+    grams = grams >> np.uint64(1) | common[grams % np.uint64(SLOTS)].astype(np.uint64) << np.uint64(63)
+    grams = np.minimum(grams, LAST - np.uint64(1))
+    bounds = np.zeros(len(sizes), dtype=np.uint64)
+    bounds[use] = _bounds(grams, sizes[use] - width + 1, _allowed(sizes[use]) + 1, width)
+    known = grams <= bounds[line[at]]
+    grams, at = grams[known], at[known]
+    of = line[at]
+    values = (keys[new], docs[new], versions[new], nos[new],
+              grams, keys[of] & np.uint64(0xFFFFFFFF), sketches[of], sizes[of], place[at], docs[of], versions[of],
+              nos[of], docs[again], versions[again], nos[again])
+    return {name: value.astype(kind) for (name, kind), value in zip(DEALT.items(), values)}
+
+
+def _dealt(buckets: int, min_near_words: int, common: np.ndarray):
+    """Packed lines and n-grams of each batch of documents, a row for each bucket of hash values."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, versions = np.asarray(batch.column(0)), np.asarray(batch.column(1))
+            texts = batch.column(2).cast(pa.large_binary()).fill_null(b"")
+            ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+            data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+            parts = [_described(data[ends[a]:ends[b]], ends[a:b + 1] - ends[a], ids[a:b], versions[a:b],
+                                min_near_words, common)
+                     for a, b in _by_size(ends, CHUNK_BYTES)]
+            if not parts:
+                continue
+            rows = {"bucket": pa.array(np.arange(buckets), pa.int32())}
+            for kind, by in ((LINES, "line_keys"), (GRAMS, "grams"), (GONE, "gone_nos")):
+                # A line's n-grams are those with small hashes, so that only the lowest bits deal evenly.
+                bucket = (np.concatenate([p[by] for p in parts]).astype(np.uint64) % np.uint64(buckets)).astype(np.uint16)
+                order = np.argsort(bucket, kind="stable")
+                bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
+                for name in kind:
+                    column = np.concatenate([p[name] for p in parts])[order]
+                    rows[name] = pa.array([column[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+            yield pa.record_batch(list(rows.values()), list(rows))
+    return deal
+
+
+def _matched(rows: pa.Table) -> pa.Table:
+    """Of one bucket, the lines that repeat, and the n-grams of lines that may be near others.
+
+    A repeated line has no n-gram. A line's n-gram names the earliest other line
+    that has it too and may be near, if one stands before the line.
+    """
+    c = {name: _joined(rows.column(name), kind) for name, kind in DEALT.items()}
+    _, again = _repeats(*[c[name] for name in LINES])
+    gone = [np.concatenate((c[f"gone_{x}"], c[f"line_{x}"][again])) for x in ("docs", "versions", "nos")]
+
+    _, group, found = np.unique(c["grams"], return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(found[group] > 1)
+    names = list(GRAMS)
+    g = {name: c[name][shared] for name in names}
+    # Of equal lines the earliest is compared.
+    order = np.lexsort([g[name] for name in reversed(names)])
+    same = np.ones(max(0, len(order) - 1), dtype=bool)
+    for name in names[:5]:
+        same &= g[name][order[1:]] == g[name][order[:-1]]
+    order = order[np.concatenate(([True], ~same))] if len(order) else order
+    order = order[np.lexsort([g[name][order] for name in ("gram_nos", "gram_versions", "gram_docs", "grams")])]
+    g = {name: value[order] for name, value in g.items()}
+    n = len(order)
+    start = np.flatnonzero(np.concatenate(([True], g["grams"][1:] != g["grams"][:-1]))) if n else order
+    group = np.repeat(np.arange(len(start)), np.diff(np.append(start, n)))
+    other = np.full(n, -1)
+    open_, step = np.arange(n), 0
+    while len(open_):
+        open_ = open_[open_ > start[group[open_]] + step]
+        to = start[group[open_]] + step
+        edits = _allowed(np.minimum(g["sizes"][open_], g["sizes"][to]))
+        near = ((np.abs(g["sizes"][open_] - g["sizes"][to]) <= edits)
+                & (np.abs(g["places"][open_] - g["places"][to]) <= edits)
+                & (np.bitwise_count(g["sketches"][open_] ^ g["sketches"][to]) <= 2 * edits)
+                & ((g["gram_nos"][open_] != g["gram_nos"][to]) | (g["gram_docs"][open_] != g["gram_docs"][to])
+                   | (g["gram_versions"][open_] != g["gram_versions"][to])))
+        other[open_[near]] = to[near]
+        open_, step = open_[~near], step + 1
+    use = np.flatnonzero(np.bincount(group[other >= 0], minlength=len(start))[group] > 0) if n else order
+    to, none = other[use], other[use] < 0
+    blank = np.zeros(len(gone[0]), dtype=np.int64)
+    out = []
+    for i, name in enumerate(("gram_docs", "gram_versions", "gram_nos")):
+        out.append(pa.array(np.concatenate((gone[i], g[name][use]))))
+    missing = np.concatenate((np.ones(len(blank), dtype=bool), np.zeros(len(use), dtype=bool)))
+    for name, kind in (("grams", "<i8"), ("sketches", "<i4"), ("sizes", "<i4"), ("places", "<i4")):
+        out.append(pa.array(np.concatenate((blank.astype(kind), g[name][use].view(kind))), mask=missing))
+    for name in ("gram_docs", "gram_versions", "gram_nos"):
+        out.append(pa.array(np.concatenate((blank.astype(g[name].dtype), g[name][to])),
+                            mask=np.concatenate((missing[:len(blank)], none))))
+    return pa.table(out, names=[x.split()[0] for x in MATCHES.split(", ")])
+
+
+def _within(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
+    """Whether so many words changed, added or dropped turn ``a`` into ``b``."""
+    n, m = len(a), len(b)
+    if abs(n - m) > edits:
+        return False
+    if n == m and np.count_nonzero(a != b) <= edits:
+        return True
+    # How far in ``a`` a number of edits leads at most, for each shift between the lines.
+    shift = np.arange(-edits, edits + 1)
+    to = np.arange(n)[:, None] + shift
+    equal = (to >= 0) & (to < m) & (a[:, None] == b[np.clip(to, 0, m - 1)])
+    stop = np.full((n + 1, len(shift)), n)
+    stop[:n] = np.where(equal, n, np.arange(n)[:, None])
+    stop = np.minimum.accumulate(stop[::-1])[::-1]
+    most, column = np.minimum(n, m - shift), np.arange(len(shift))
+    reach = np.full(len(shift) + 2, -n - m - 2)
+    reach[edits + 1] = stop[0, edits]
+    for _ in range(edits):
+        if reach[1 + edits + m - n] >= n:
+            return True
+        far = np.minimum(np.maximum(np.maximum(reach[1:-1] + 1, reach[:-2]), reach[2:] + 1), most)
+        reach[1:-1] = np.where(far >= 0, stop[np.maximum(far, 0), column], far)
+    return bool(reach[1 + edits + m - n] >= n)
+
+
+def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines whose words are near the other line's."""
+    for batch in batches:
+        (a, a_at), (b, b_at) = ((np.asarray(x.values), np.asarray(x.offsets)) for x in (
+            batch.column("words"), batch.column("other")))
+        sizes = _allowed(np.minimum(np.diff(a_at), np.diff(b_at))).tolist()
+        near = [_within(a[i:j], b[k:m], e) for i, j, k, m, e in zip(a_at, a_at[1:], b_at, b_at[1:], sizes)]
+        yield batch.select(AT).filter(pa.array(near, pa.bool_()))
+
+
+def _with_words(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the hashes of their words to ``lines``; only these lines leave a document."""
+    wanted = lines.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("wanted"))
     # As a generator's output, the lines are split once a document and not once a wanted line.
-    texts = (docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
-             .select("doc_id", "wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines")))
-    found = texts.select("doc_id", F.inline(F.transform("wanted", lambda w: F.struct(
-        w.line_no.alias("line_no"), w.line_key.alias("line_key"), w.needs.alias("needs"),
-        F.get("lines", w.line_no).alias("line")))))
-    return (found.withColumn("words", words(F.col("line"))).drop("line")
-            .where(F.xxhash64("words") == F.col("line_key")).dropDuplicates(["doc_id", "line_no"]))
+    texts = (docs.join(wanted, ["doc_id", "version"])
+             .select("doc_id", "version", "wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines")))
+    found = texts.select("doc_id", "version", F.inline(F.transform("wanted", lambda i: F.struct(
+        i.alias("line_no"), F.get("lines", i).alias("line")))))
+    return (found.select(*AT, F.transform(words(F.col("line")), lambda w: F.xxhash64(w)).alias("words"))
+            .dropDuplicates(AT))
+
+
+def _versioned(docs: DataFrame) -> DataFrame:
+    return docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.hash("text").alias("version"), "text")
+
+
+def _repeated(docs: DataFrame, min_near_words: int) -> DataFrame:
+    """The lines to remove, as rows (doc_id, version, line_no)."""
+    buckets = min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 65_535)
+    texts = _versioned(docs)
+    found = stored(texts.mapInArrow(_dealt(buckets, min_near_words, _common(texts, min_near_words)),
+                                    "bucket int, " + ", ".join(f"{name} binary" for name in DEALT))
+                   .groupBy("bucket").applyInArrow(_matched, MATCHES), "line-matches")
+    shared = found.where("gram IS NOT NULL")
+    close = stored(_with_words(texts, shared.select(AT).distinct()), "close-lines")
+    others = close.toDF(*OTHER, "other")
+
+    def near(pairs: DataFrame) -> DataFrame:
+        return (pairs.select(*AT, *OTHER).distinct().join(close, AT).join(others, OTHER)
+                .select(*AT, "words", "other").mapInArrow(_verified, "doc_id long, version int, line_no int").distinct())
+
+    first = stored(near(shared.where("other_id IS NOT NULL")), "near-lines")
+    # Lines that are not near the earliest candidate are compared with all others before them.
+    x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
+    edits = F.greatest(F.lit(1), F.floor(F.least(x("size"), y("size")) / WORDS_AN_EDIT))
+    at = lambda side, names: F.struct(*[side(c).alias(to) for c, to in zip(names, AT)])
+    rest = (shared.where("other_id IS NOT NULL").join(first, AT, "left_anti").alias("x")
+            .join(shared.alias("y"), (x("gram") == y("gram")) & (at(y, AT) < at(x, AT)) & (at(y, AT) > at(x, OTHER))
+                  & (F.abs(x("size") - y("size")) <= edits) & (F.abs(x("place") - y("place")) <= edits)
+                  & (F.bit_count(x("sketch").bitwiseXOR(y("sketch")).cast("long").bitwiseAND(0xFFFFFFFF)) <= 2 * edits))
+            .select(*[x(c).alias(c) for c in AT], *[y(c).alias(o) for c, o in zip(AT, OTHER)]))
+    return found.where("gram IS NULL").select(AT).unionByName(first).unionByName(near(rest))
 
 
 def repeated_lines(docs: DataFrame, min_near_words: int = 8) -> DataFrame:
@@ -104,59 +335,10 @@ def repeated_lines(docs: DataFrame, min_near_words: int = 8) -> DataFrame:
 
     A line goes if an equal line, or from ``min_near_words`` words on a near one,
     stands before it: in a document with a smaller doc_id or earlier in its own.
-    Lines are compared by their words. Lines without words always stay.
+    Lines are compared by their words. Lines without words always stay. Rows equal
+    in doc_id and text are one document.
     """
-    n = F.size("words")
-
-    def half(shorter: int, side: str):
-        size = F.floor((n - shorter) / 2).cast("int")
-        start = F.lit(1) if side == "head" else n - size + 1
-        return F.xxhash64(F.lit(side), n - shorter, F.slice("words", start, size))
-
-    keyed = stored(_lines(docs).select(
-        "doc_id", "line_no", F.xxhash64("words").alias("line_key"),
-        F.when(n >= min_near_words, F.array(*[half(s, e) for s in (0, 1) for e in ("head", "tail")]))
-        .alias("halves")), "lines")
-    first = stored(keyed.groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"),
-                                                 F.first("halves").alias("halves")), "first-lines")
-    # Halves 0 and 1 are the first and last of the whole line, 2 and 3 those of a line shorter by a word.
-    halves = first.where("halves IS NOT NULL").select("line_key", F.posexplode("halves").alias("kind", "half"))
-    shared = (halves.groupBy("half").agg(F.count_if(F.col("kind") < 2).alias("equal"),
-                                         F.count_if(F.col("kind") >= 2).alias("longer"))
-              .where("equal > 1 OR (equal = 1 AND longer > 0)"))
-    same = F.when(F.col("equal") > 1, F.when(F.col("kind") == 0, SAME_AFTER).otherwise(SAME_BEFORE)).otherwise(0)
-    itself = F.when(F.col("longer") > 0, ITSELF).otherwise(0)
-    needs = (F.when(F.col("kind") < 2, same.bitwiseOR(itself))
-             .when(F.col("kind") == 2, WITHOUT_AFTER).otherwise(WITHOUT_BEFORE))
-    close = (halves.join(shared, "half").groupBy("line_key").agg(F.bit_or(needs).alias("needs"))
-             .join(first.select("line_key", "first.*"), "line_key"))
-    close = stored(_with_words(docs, close), "close-lines")
-    variants = (close.select("doc_id", "line_no", "needs",
-                             F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-                .mapInArrow(_variants, VARIANTS))
-    variants = stored(variants, "line-variants")
-    earliest = variants.groupBy("key", "side").agg(
-        F.min(F.struct("doc_id", "line_no", "place")).alias("e"), F.count("*").alias("lines"))
-    # Lines without a word meet whole lines; the others meet their own kind.
-    partner = earliest.where("side <> 0 OR lines > 1").select(
-        "key", F.when(F.col("side") == SAME_PLACE, SAME_PLACE).otherwise(3 - F.col("side")).alias("side"), "e")
-    matches = (variants.join(partner, ["key", "side"])
-               .where(F.struct("e.doc_id", "e.line_no") < F.struct("doc_id", "line_no"))
-               .select("doc_id", "line_no", "place", F.col("e.doc_id").alias("other_id"),
-                       F.col("e.line_no").alias("other_no"), F.col("e.place").alias("other_place"))
-               .dropDuplicates(["doc_id", "line_no", "other_id", "other_no"]))
-    without = lambda w, at: F.when(F.col(at) < 0, F.col(w)).otherwise(
-        F.concat(F.slice(w, F.lit(1), F.greatest(at, F.lit(0))), F.slice(w, F.greatest(at, F.lit(0)) + 2, F.size(w))))
-    others = close.select(F.col("doc_id").alias("other_id"), F.col("line_no").alias("other_no"),
-                          F.col("words").alias("other"))
-    near = (matches.join(close.select("doc_id", "line_no", "line_key", "words"), ["doc_id", "line_no"])
-            .join(others, ["other_id", "other_no"])
-            .where(without("words", "place") == without("other", "other_place"))
-            .select("line_key").distinct().withColumn("near", F.lit(True)))
-    keep = first.join(near, "line_key", "left").select("line_key", "first", "near")
-    return (keyed.select("doc_id", "line_no", "line_key").join(keep, "line_key")
-            .where(F.col("near").isNotNull() | (F.struct("doc_id", "line_no") != F.col("first")))
-            .select("doc_id", "line_no"))
+    return _repeated(docs, min_near_words).select("doc_id", "line_no").distinct()
 
 
 def without_repeated_lines(docs: DataFrame, min_near_words: int = 8) -> DataFrame:
@@ -166,8 +348,10 @@ def without_repeated_lines(docs: DataFrame, min_near_words: int = 8) -> DataFram
     a column of that name). A document whose lines all repeat keeps an empty
     text. NULL texts, and rows without doc_id, stay as they are.
     """
-    gone = repeated_lines(docs, min_near_words).groupBy("doc_id").agg(F.collect_set("line_no").alias("_gone"))
-    rows = docs.drop("lines_removed").join(gone, "doc_id", "left")
+    gone = (_repeated(docs, min_near_words).groupBy("doc_id", "version")
+            .agg(F.collect_set("line_no").alias("_gone")).withColumnsRenamed({"doc_id": "_id", "version": "_version"}))
+    rows = docs.drop("lines_removed").join(
+        gone, (F.col("doc_id") == F.col("_id")) & (F.hash("text") == F.col("_version")), "left")
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(

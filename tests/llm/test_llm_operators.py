@@ -84,6 +84,35 @@ def test_repeated_lines_match_brute_force(spark):
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
 
 
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, start=1):
+        last, row = row, [i]
+        for j, y in enumerate(b, start=1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_long_lines_may_differ_in_more_words(spark):
+    draw = np.random.default_rng(7)
+    found = []
+    for size in (18, 20, 29, 31, 45, 70, 120):
+        start = list(draw.choice([f"w{i}" for i in range(30)], size))
+        for _ in range(12):
+            line = list(start)
+            for _ in range(draw.integers(0, size // 8 + 2)):
+                at = int(draw.integers(len(line)))
+                line[at:at + draw.integers(0, 2)] = list(draw.choice(["w1", "w2", "new"], draw.integers(0, 2)))
+            found.append(" ".join(line))
+    draw.shuffle(found)
+    texts = [(i, "\n".join(found[3 * i:3 * i + 3])) for i in range(len(found) // 3)]
+    placed = [((i, j), line.split()) for i, t in texts for j, line in enumerate(t.split("\n"))]
+    expected = {at for k, (at, a) in enumerate(placed) for _, b in placed[:k]
+                if edit_distance(a, b) <= max(1, min(len(a), len(b)) // 10)}
+    got = lines.repeated_lines(documents(spark, texts)).collect()
+    assert {tuple(r) for r in got} == expected and len(got) == len(expected)
+
+
 def test_repeated_lines(spark):
     line = "this line has more than eight words in it"
     texts = [(2, f"{line}\nkeep me"), (1, f"first\n{line}"), (3, line.replace("more", "less") + "\n\nnew"),
