@@ -27,10 +27,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest doc_id, of each group of similar ones."""
+    """One document, that with the smallest doc_id, of each group of similar ones.
+
+    Of rows equal in doc_id and text one stays.
+    """
+    ids = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    ids = stored(ids, "repeated-ids")
+    once = docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     others = (jaccard.similarity_groups(docs, n=5, threshold=(80, 100))
               .where("doc_id <> component_id").select("doc_id"))
-    return docs.join(stored(others, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    rows = docs.join(ids, "doc_id", "left_anti").unionByName(once)
+    return rows.join(stored(others, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

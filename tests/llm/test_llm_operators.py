@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starmart.llm import (chat, components, fingerprint, jaccard, lines, mixing, packing, topk,
                           toxicity, urls, warc)
 
@@ -124,6 +125,18 @@ def test_repeated_lines(spark):
     assert rows[0].source == "a" and rows[0].size == "x"
 
 
+def test_rows_with_equal_ids(spark):
+    texts = [(1, "only here\nin both"), (1, "in both\nonly there"), (2, "came twice"), (2, "came twice")]
+    rows = lines.without_repeated_lines(documents(spark, texts))
+    got = sorted((r.doc_id, r.text) for r in rows.collect())
+    assert got in ([(1, "in both\nonly there"), (1, "only here"), (2, "came twice"), (2, "came twice")],
+                   [(1, "only here\nin both"), (1, "only there"), (2, "came twice"), (2, "came twice")])
+    others = [(i, f"document {i}") for i in range(10, 30)]
+    kept = corpus_pipeline.drop_near_duplicates(
+        spark, rows.drop("lines_removed").unionByName(documents(spark, others)), "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == got[:3] + others
+
+
 def test_mix_reaches_targets_and_repeats(spark):
     rows = [(i, " ".join(["w"] * (i % 9)), "abc"[i % 3], "x") for i in range(3000)] + [(9999, None, None, None)]
     docs = spark.createDataFrame(rows, DOCS)
