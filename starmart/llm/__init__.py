@@ -11,6 +11,9 @@ mixing, formatting, archives, search and packing, each as Spark jobs.
   warc         web archives of Zstandard frames
   topk         exact top-k inner-product search
   urls         host reputation and URL rules
+  page_text    main text of web pages by tag-path ratios
+  spelling     spelling variants one letter apart
+  merkle       Merkle manifest of a dataset with a witness per document
 """
 
 import sys
