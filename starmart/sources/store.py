@@ -7,14 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import new_work_dir
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds a path, and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system that holds it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = hadoop_path(spark, path)
     return fs.exists(hpath)
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the data files in a folder, or of the one file that ``path`` names."""
+    fs, hpath = hadoop_path(spark, path)
+    names = [f.getPath().getName() for f in fs.listStatus(hpath) if f.isFile()]
+    return [n for n in names if not n.startswith(("_", "."))]
+
+
 def written_once(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to a new folder under the shared checkpoint folder and
     read back, so that steps using it several times compute it once."""
