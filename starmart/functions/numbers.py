@@ -44,10 +44,15 @@ def lenient_decimal(c: Column | str, type_: str = MONEY) -> Column:
 
 
 def lenient_int(c: Column | str) -> Column:
-    """Like :func:`lenient_decimal`, truncated toward zero ("2.7" -> 2)."""
+    """Like :func:`lenient_decimal`, truncated toward zero ("2.7" -> 2).
+
+    The fraction is cut from the text: rounding it to any number of places
+    could reach the next whole number."""
     col = _col(c)
-    return F.coalesce(numeric_prefix(col).try_cast(_WIDE).try_cast("int"),
-                      F.when(col.isNotNull(), F.lit(0)))
+    number = numeric_prefix(col)
+    whole = F.when(number.rlike("[eE]"), number.try_cast(_WIDE).try_cast("int")).otherwise(
+        F.substring_index(number, ".", 1).try_cast("int"))
+    return F.coalesce(whole, F.when(col.isNotNull(), F.lit(0)))
 
 
 def strict_decimal(c: Column | str, type_: str = MONEY) -> Column:

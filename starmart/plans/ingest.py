@@ -11,6 +11,7 @@ duplicates rows. A load log keeps the loaded and skipped records of each load.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,59 +71,46 @@ def batch_counts(records: DataFrame, table_name: str) -> DataFrame:
 
 
 def replace_batches(store: TableStore, entity: str, accepted: DataFrame, rejected: DataFrame,
-                    counts: DataFrame) -> DataFrame:
-    """Replace the delivered batches of one entity in ``store``.
-
-    Writing replaces the partitions that receive rows. ``counts`` (batch_id,
-    loaded, skipped) covers every delivered batch and is added to the load
-    log, by which readers leave out a partition whose batch was last loaded
-    without such rows. Returns this load's entries of the log."""
-    store.replace_partitions(accepted, RAW_TABLE[entity], "batch_id")
-    store.replace_partitions(rejected, f"{QUARANTINE}/entity={entity}", "batch_id")
+                    batches: Iterable[int]) -> DataFrame:
+    """Replace the delivered ``batches`` of one entity in ``store``.
+
+    What a batch held before is gone afterwards, also if its new delivery has
+    no accepted or no rejected record, or no record at all. Adds the loaded and
+    skipped records of each batch to the load log and returns them."""
+    batches = set(batches)
+    counts = store.spark.createDataFrame([(b,) for b in sorted(batches)], "batch_id bigint")
+    for rows, name, count in ((accepted, RAW_TABLE[entity], "loaded"),
+                              (rejected, f"{QUARANTINE}/entity={entity}", "skipped")):
+        written = store.replace_partitions(rows, name, "batch_id")
+        store.empty_partitions(name, "batch_id", batches - written)
+        # Counting by partition reads no more than the files' row counts.
+        stored = store.read(name, "batch_id bigint").where(F.col("batch_id").isin(list(written)))
+        counts = counts.join(stored.groupBy("batch_id").agg(F.count("*").alias(count)), "batch_id", "left")
     log, now = f"{LOAD_LOG}/entity={entity}", dt.datetime.now(dt.timezone.utc)
     stamp = F.lit(now).cast("timestamp")
-    store.append(counts.select("batch_id", "loaded", "skipped", stamp.alias("logged_at")), log)
+    store.append(counts.na.fill(0).withColumn("logged_at", stamp), log)
     return store.read(log, LOAD_LOG_SCHEMA).filter(F.col("logged_at") == stamp).drop("logged_at")
 
 
-def latest_loads(store: TableStore, entity: str) -> DataFrame:
-    """Loaded and skipped records of each batch when it was last loaded."""
-    last = F.max_by(F.struct("loaded", "skipped"), "logged_at").alias("last")
-    return (store.read(f"{LOAD_LOG}/entity={entity}", LOAD_LOG_SCHEMA)
-            .groupBy("batch_id").agg(last).select("batch_id", "last.loaded", "last.skipped"))
-
-
 def load_feed(feed: DataFrame, entity: str, store: TableStore,
-              load_time: dt.datetime | None = None) -> DataFrame:
+              load_time: dt.datetime | None = None, batches: Iterable[int] = ()) -> DataFrame:
     """Ingest one feed into ``store``: accepted records go to the raw table,
     rejected ones to quarantine, each replacing the batches the feed holds.
+    ``batches`` names delivered batches that may have come without any record.
     Returns loaded and skipped records per batch."""
     load_time = load_time or dt.datetime.now(dt.timezone.utc)
-    # All writes read the same de-duplicated records (lost blocks are
-    # recomputed from the feed).
-    records = classified_records(feed, entity).persist()
-    try:
-        loads = replace_batches(store, entity, accepted_raw(records, entity, load_time),
-                                quarantine_rows(records, entity),
-                                batch_counts(records, RAW_TABLE[entity]))
-    finally:
-        records.unpersist()
+    records = classified_records(feed, entity)
+    held = {r["batch_id"] for r in feed.select("batch_id").distinct().collect()}
+    loads = replace_batches(store, entity, accepted_raw(records, entity, load_time),
+                            quarantine_rows(records, entity).drop("entity"), held | set(batches))
     return loads.select(F.lit(RAW_TABLE[entity]).alias("table_name"), "batch_id", "loaded",
                         "skipped")
 
 
-def _without_emptied(rows: DataFrame, store: TableStore, entity: str, count: str) -> DataFrame:
-    """``rows`` without batches whose last load had a ``count`` of 0."""
-    if not store.exists(f"{LOAD_LOG}/entity={entity}"):
-        return rows
-    emptied = latest_loads(store, entity).filter(F.col(count) == 0).select("batch_id")
-    return rows.join(emptied, "batch_id", "left_anti")
-
-
 def read_raw(store: TableStore, entity: str) -> DataFrame:
     """A raw table in its column order."""
     name = RAW_TABLE[entity]
-    return (_without_emptied(store.read(name, RAW_SCHEMAS[name]), store, entity, "loaded")
+    return (store.read(name, RAW_SCHEMAS[name])
             .select(*ENTITY_FIELDS[entity], *LOAD_COLUMNS, "ingested_at"))
 
 
@@ -131,8 +119,7 @@ def read_quarantine(store: TableStore) -> DataFrame:
     found = None
     for entity in (*ENTITY_FIELDS, UNKNOWN):
         rows = store.read(f"{QUARANTINE}/entity={entity}", QUARANTINE_SCHEMA)
-        rows = (_without_emptied(rows, store, entity, "skipped")
-                .withColumn("entity", F.lit(entity)).select(*QUARANTINE_COLUMNS))
+        rows = rows.withColumn("entity", F.lit(entity)).select(*QUARANTINE_COLUMNS)
         found = rows if found is None else found.unionByName(rows)
     return found
 

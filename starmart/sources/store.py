@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 
@@ -66,17 +69,38 @@ class TableStore:
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))
 
-    def replace_partitions(self, df: DataFrame, name: str, by: str) -> None:
+    def replace_partitions(self, df: DataFrame, name: str, by: str) -> set:
         """Write ``df`` partitioned by ``by``, replacing only the partitions it
-        holds; other partitions stay as they are.
+        holds; other partitions stay as they are. Returns the values written,
+        as the write itself observed them.
 
         The rebalance hint lets adaptive execution gather each partition
         value into few files of the advisory size, and split a value too
         large for one task, instead of one small file per task and value."""
-        (df.hint("rebalance", by).write.mode("overwrite")
+        seen = Observation()
+        (df.hint("rebalance", by)
+           .observe(seen, F.to_json(F.collect_set(by)).alias("values"))
+           .write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(by)
            .parquet(self.path(name)))
+        return set(json.loads(seen.get["values"]))
+
+    def partitions(self, name: str, by: str) -> set[str]:
+        """Values of the partitions a table has, as text."""
+        if not self.exists(name):
+            return set()
+        fs, path = hadoop_path(self.spark, self.path(name))
+        names = [f.getPath().getName() for f in fs.listStatus(path) if f.isDirectory()]
+        return {n.split("=", 1)[1] for n in names if n.startswith(f"{by}=")}
+
+    def empty_partitions(self, name: str, by: str, values: set) -> None:
+        """Overwrite the partitions of ``values`` that the table has with no rows."""
+        found = {str(v) for v in values} & self.partitions(name, by)
+        if found:
+            nothing = self.spark.createDataFrame([], self.read(name).drop(by).schema)
+            for value in sorted(found):
+                nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{by}={value}")
 
     def append_partitioned(self, df: DataFrame, name: str, by: str) -> None:
         """Append ``df`` to a table partitioned by ``by``."""
