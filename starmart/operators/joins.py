@@ -67,3 +67,16 @@ def lookup(big: DataFrame, dim: DataFrame, key: str, row_id: str, how: str = "le
     if small:
         return big.join(F.broadcast(dim), key, how)
     return salted_lookup(big, dim, key, row_id, how)
+
+
+def without_stored(new: DataFrame, stored: DataFrame, key: str, arrived: DataFrame,
+                   max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The rows of ``new`` whose ``key`` is not stored yet.
+
+    ``arrived`` holds the records that ``new`` was chosen from. If they are
+    checked to be few, their keys are sent to the stored side, which is then
+    scanned (one column) but not shuffled, however long its history is."""
+    if arrived.limit(max_broadcast_rows + 1).count() > max_broadcast_rows:
+        return new.join(stored.select(key), key, "left_anti")
+    found = stored.select(key).join(F.broadcast(arrived.select(key).distinct()), key, "left_semi")
+    return new.join(found, key, "left_anti")

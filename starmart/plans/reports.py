@@ -47,9 +47,10 @@ class ReportInputs:
 
 
 def _presum(fact: DataFrame, keys: list[str]) -> DataFrame:
-    """Revenue and order count of the fact per key (the map-side combinable step)."""
-    return fact.groupBy(*keys).agg(F.sum("total_amount").alias("_rev"),
-                                   F.count(F.lit(1)).alias("_n"))
+    """Revenue and order count of the fact per key (the map-side combinable step).
+    A fact of sums has the number of orders behind each row in its column orders."""
+    orders = F.sum("orders") if "orders" in fact.columns else F.count(F.lit(1))
+    return fact.groupBy(*keys).agg(F.sum("total_amount").alias("_rev"), orders.alias("_n"))
 
 
 def category_sales(r: ReportInputs) -> DataFrame:

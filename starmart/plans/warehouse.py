@@ -2,21 +2,28 @@
 
 Tables live as Parquet folders in a :class:`TableStore`. Dimensions and the
 fact are only ever appended to: a new natural key gets the next surrogate key
-after the stored maximum, a stored row is never changed. Aggregates are
-overwritten on every refresh. Dimensions are written before the fact, so
-the fact's key lookups read the stored dimensions; a failed run is repaired
-by running it again.
+after the stored maximum, a stored row is never changed, unless the batch that
+brought it is delivered again (:meth:`Warehouse.correct_orders`). Dimensions are
+written before the fact, so the fact's key lookups read the stored dimensions; a
+failed run is repaired by running it again.
+
+The fact is partitioned by the batch its records came in. Sums per batch
+(``sales_by_batch``) are kept beside it, so that a refresh of the aggregates
+reads only the batches that changed and adds up the small sums of all others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import (AGG_SALES_BY_CATEGORY, AGG_SALES_BY_MONTH, AGG_TOP_CUSTOMERS,
                        DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_ORDERS, ORIGIN_COLUMNS)
 from ..operators.concurrent import run_all
-from ..operators.joins import lookup
+from ..operators.joins import lookup, without_stored
 from ..sources.store import TableStore, written_once
 from .ingest import read_raw
 from .reports import ReportInputs, category_sales, customer_spend, month_sales
@@ -34,12 +41,16 @@ STORED_SCHEMAS = {
     "agg_sales_by_month": AGG_SALES_BY_MONTH,
     "agg_top_customers": AGG_TOP_CUSTOMERS,
 }
+SALES_BY_BATCH = "sales_by_batch"
+SALES_BY_BATCH_SCHEMA = ("product_sk bigint, date_sk int, customer_sk bigint, total_amount decimal(28,2), "
+                         "orders bigint, src_batch_id bigint")
 PUBLIC_COLUMNS = {
     "dim_customer": DIM_CUSTOMER_COLUMNS,
     "dim_product": DIM_PRODUCT_COLUMNS,
     "dim_date": DIM_DATE_COLUMNS,
     "fact_orders": FACT_COLUMNS,
 }
+FACT_STORED = [*FACT_COLUMNS, "src_line_no", "src_file", "src_batch_id"]
 MODEL_TABLES = ["dim_date", "dim_customer", "dim_product", "fact_orders"]
 AGGREGATE_TABLES = ["agg_sales_by_category", "agg_sales_by_month", "agg_top_customers"]
 RAW_TABLES = {"raw_orders": "orders", "raw_products": "products", "raw_customers": "customers"}
@@ -88,8 +99,7 @@ class Warehouse:
         """Append customers whose id is not stored yet, numbered after the
         stored maximum in the arrival order of their first records."""
         stored = self.stored("dim_customer")
-        new = first_records(customers, "customer_id").join(
-            stored.select("customer_id"), "customer_id", "left_anti")
+        new = without_stored(first_records(customers, "customer_id"), stored, "customer_id", customers)
         numbered = number_by_arrival(new, "customer_sk", _max_key(stored, "customer_sk"))
         self.store.append(numbered.select(*DIM_CUSTOMER_COLUMNS, "src_batch_id",
                                           "src_line_no", "src_file"), "dim_customer")
@@ -97,8 +107,7 @@ class Warehouse:
     def extend_dim_product(self, products: DataFrame) -> None:
         """Append new product ids with a typed price; stock is dropped."""
         stored = self.stored("dim_product")
-        new = (first_records(products, "product_id")
-               .join(stored.select("product_id"), "product_id", "left_anti")
+        new = (without_stored(first_records(products, "product_id"), stored, "product_id", products)
                .withColumn("unit_price", strict_decimal("unit_price", MONEY)))
         numbered = number_by_arrival(new, "product_sk", _max_key(stored, "product_sk"))
         self.store.append(numbered.select(*DIM_PRODUCT_COLUMNS, "src_batch_id",
@@ -110,23 +119,58 @@ class Warehouse:
                                          "date_sk", "left_anti")
         self.store.append(new.select(*DIM_DATE_COLUMNS), "dim_date")
 
-    def extend_fact(self, orders: DataFrame) -> None:
-        """Append the first non-cancelled record of each order id not stored
-        yet, with keys looked up in the stored dimensions."""
-        stored = self.stored("fact_orders")
-        first = first_records(orders.filter(is_fact_candidate()), "order_id")
-        new = first.join(stored.select("order_id"), "order_id", "left_anti")
-        typed = new.select("order_id", "customer_id", "product_id", *typed_order_columns(),
-                           "status", "src_batch_id", "src_line_no", "src_file")
+    def _first_orders(self, orders: DataFrame) -> DataFrame:
+        """The first non-cancelled record of each order id."""
+        return first_records(orders.filter(is_fact_candidate()), "order_id")
+
+    def _keyed_orders(self, records: DataFrame) -> DataFrame:
+        """Typed fact rows, but for fact_sk, with keys looked up in the stored dimensions."""
+        typed = records.select("order_id", "customer_id", "product_id", *typed_order_columns(),
+                               "status", "src_batch_id", "src_line_no", "src_file")
         cust = self.stored("dim_customer").select("customer_id", "customer_sk")
         prod = self.stored("dim_product").select("product_id", "product_sk")
-        keyed = lookup(lookup(typed, cust, "customer_id", "order_id"),
-                       prod, "product_id", "order_id")
+        return lookup(lookup(typed, cust, "customer_id", "order_id"), prod, "product_id", "order_id")
+
+    def extend_fact(self, orders: DataFrame) -> None:
+        """Append the first non-cancelled record of each order id not stored yet."""
+        stored = self.stored("fact_orders")
+        new = self._first_orders(orders)
+        if self.store.exists("fact_orders"):
+            new = without_stored(new, stored, "order_id", orders)
         # Numbering reads its input twice: once per block of lines, once per row.
-        numbered = number_by_arrival(written_once(keyed, "new-orders"), "fact_sk",
+        numbered = number_by_arrival(written_once(self._keyed_orders(new), "new-orders"), "fact_sk",
                                      _max_key(stored, "fact_sk"))
-        self.store.append(numbered.select(*FACT_COLUMNS, "src_batch_id", "src_line_no",
-                                          "src_file"), "fact_orders")
+        # Numbering has gathered each batch's lines, so a batch is written as few files.
+        (numbered.select(*FACT_STORED).write.mode("append").partitionBy("src_batch_id")
+         .parquet(self.store.path("fact_orders")))
+
+    def correct_orders(self, batches: Iterable[int]) -> None:
+        """Bring the fact and the aggregates in line with the raw orders after
+        ``batches`` were delivered again.
+
+        Only orders that such a batch had brought or brings now are looked at:
+        each gets the first record that remains of it, or goes if none does. An
+        order that stays keeps its fact_sk. Repeating a correction changes
+        nothing. Dates and masters stay in the dimensions."""
+        batches = list(batches)
+        stored, raw = self.stored("fact_orders"), self.raw("orders")
+        self.extend_dim_date(raw.where(F.col("batch_id").isin(batches)))
+        again = written_once(
+            stored.where(F.col("src_batch_id").isin(batches)).select("order_id")
+            .union(raw.where(F.col("batch_id").isin(batches)).select("order_id")).distinct(), "touched-orders")
+        before = written_once(stored.join(again, "order_id", "left_semi")
+                              .select("order_id", "fact_sk", F.col("src_batch_id").alias("old_batch")), "old-orders")
+        kept = self._keyed_orders(self._first_orders(raw.join(again, "order_id", "left_semi")))
+        kept = written_once(kept.join(before.drop("old_batch"), "order_id", "left"), "corrected-orders")
+        added = number_by_arrival(kept.where("fact_sk is null").drop("fact_sk"), "fact_sk",
+                                  _max_key(stored, "fact_sk"))
+        corrected = kept.where("fact_sk is not null").select(*FACT_STORED).union(added.select(*FACT_STORED))
+        changed = {r[0] for r in before.select("old_batch").union(kept.select("src_batch_id")).distinct().collect()}
+        others = stored.where(F.col("src_batch_id").isin(list(changed))).join(again, "order_id", "left_anti")
+        rows = written_once(others.select(*FACT_STORED).union(corrected), "corrected-batches")
+        written = self.store.replace_partitions(rows, "fact_orders", "src_batch_id")
+        self.store.empty_partitions("fact_orders", "src_batch_id", changed - written)
+        self.refresh_aggregates(changed)
 
     def build(self, batch_id: int | None = None) -> None:
         """Extend dimensions, then the fact, from the raw tables (all batches,
@@ -136,12 +180,30 @@ class Warehouse:
                  lambda: self.extend_dim_customer(self.raw("customers", batch_id)),
                  lambda: self.extend_dim_product(self.raw("products", batch_id))])
         self.extend_fact(orders)
-        self.refresh_aggregates()
-
-    def refresh_aggregates(self) -> DataFrame:
-        """Overwrite the three aggregate tables from the stored fact and
-        dimensions; returns rows written per table."""
-        r = self.report_inputs()
+        self.refresh_aggregates(None if batch_id is None else [batch_id])
+
+    def sum_batches(self, batches: Iterable[int] | None = None) -> None:
+        """Store the sums of the fact's ``batches`` (all if None) per product, date and customer."""
+        fact = self.stored("fact_orders")
+        if batches is not None:
+            batches = set(batches)
+            fact = fact.where(F.col("src_batch_id").isin(list(batches)))
+        keys = ["product_sk", "date_sk", "customer_sk"]
+        sums = fact.groupingSets([["src_batch_id", k] for k in keys], "src_batch_id", *keys).agg(
+            F.sum("total_amount").cast("decimal(28,2)").alias("total_amount"), F.count("*").alias("orders"))
+        written = self.store.replace_partitions(sums, SALES_BY_BATCH, "src_batch_id")
+        self.store.empty_partitions(SALES_BY_BATCH, "src_batch_id", (batches or set()) - written)
+
+    def refresh_aggregates(self, batches: Iterable[int] | None = None) -> DataFrame:
+        """Overwrite the three aggregate tables; returns rows written per table.
+
+        ``batches`` names the only batches whose orders changed since the last
+        refresh; None reads the whole fact."""
+        self.sum_batches(batches)
+        # A sum stands under one of the three keys and has NULL for the others,
+        # which match no dimension row.
+        sums = self.store.read(SALES_BY_BATCH, SALES_BY_BATCH_SCHEMA)
+        r = replace(self.report_inputs(), fact=sums)
         run_all([lambda: self.store.overwrite(category_sales(r), "agg_sales_by_category"),
                  lambda: self.store.overwrite(month_sales(r), "agg_sales_by_month"),
                  lambda: self.store.overwrite(customer_spend(r), "agg_top_customers")])
