@@ -7,7 +7,7 @@ session's checkpoint folder when run as a query) and writes real tables.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +77,18 @@ def ingest_all(inputs: Inputs, store: TableStore, batch_id: int | None = None,
     run_all([load(e) for e in ("customers", "products", "orders")])
 
 
+def reload_orders(feed: DataFrame, store: TableStore, batches: Iterable[int] = ()) -> DataFrame:
+    """Take in corrected deliveries of order batches that were loaded before.
+
+    ``feed`` holds the corrected records, ``batches`` names batches that may have
+    come without any. Each replaces all that its batch had brought, in the raw
+    table, the quarantine, the fact and the aggregates. Returns loaded and
+    skipped records per batch."""
+    loads = load_feed(feed, "orders", store, batches=batches)
+    Warehouse(store).correct_orders(r["batch_id"] for r in loads.select("batch_id").collect())
+    return loads
+
+
 def publish_reports(spark: SparkSession, w: Warehouse, rules: DataFrame,
                     report_path: str, dashboard_path: str,
                     sql_checks: Mapping[str, str] | None = None) -> tuple[DataFrame, bool]:

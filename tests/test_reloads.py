@@ -14,10 +14,10 @@ from starmart.plans import analytics, jobs, reports
 from starmart.plans.ingest import load_feed, read_quarantine, read_raw
 from starmart.plans.landing import load_landing
 from starmart.plans.quality import QualityGateClosed
-from starmart.plans.warehouse import Warehouse
+from starmart.plans.warehouse import AGGREGATE_TABLES, Warehouse
 from starmart.sources.feeds import Inputs
 from starmart.sources.store import TableStore
-from tests.fixtures import (BATCHES_SCHEMA, CHECK_RULES, LANDING_SCHEMA, ORDER_SCHEMA, order_rows,
+from tests.fixtures import (CUSTOMERS, PRODUCTS, customer_rows, product_rows, BATCHES_SCHEMA, CHECK_RULES, LANDING_SCHEMA, ORDER_SCHEMA, order_rows,
                             write_folder)
 
 GOOD = ("O1", "2024-01-05", "C1", "P1", "100.00", "Delivered")
@@ -106,3 +106,47 @@ def test_closed_gate_fails_the_job_and_keeps_its_tables(spark, tmp_path):
     assert closed.value.failed == ["no_pens"]
     assert Warehouse(store).table("fact_orders").count() == 8
     assert store.exists(jobs.QUALITY_REPORT) and not store.exists(jobs.DASHBOARD)
+
+
+def tables(store):
+    """The fact without its keys and the aggregates, as sorted rows."""
+    w = Warehouse(store)
+    fact = w.table("fact_orders").drop("fact_sk")
+    return [sorted((tuple(r) for r in df.collect()), key=repr)
+            for df in (fact, *(w.table(t) for t in AGGREGATE_TABLES))]
+
+
+def test_corrections_give_the_tables_of_a_new_build(spark, tmp_path):
+    def order(key, total, status="Delivered", day="2024-01-05"):
+        return (key, day, "C1", "P1", total, status)
+
+    def feed(batches):
+        rows = [r for b, orders in batches.items() for r in order_rows(orders, b, f"orders_{b}.csv")]
+        return spark.createDataFrame(rows, ORDER_SCHEMA)
+
+    first = {1: [order("O1", "1"), order("O2", "2"), order("O3", " ")],
+             2: [order("O1", "10"), order("O3", "30"), order("O4", "40")],
+             3: [order("O2", "200"), order("O5", "500", day="2024-02-01")]}
+    # O1 is lost from batch 1, O3 is now accepted there, O4 is cancelled, batch 3 comes without records.
+    corrected = {1: [order("O2", "3"), order("O3", "5")], 2: [order("O1", "11"), order("O4", "40", "Cancelled")]}
+    masters = {"customers": customer_rows(CUSTOMERS), "products": product_rows(PRODUCTS)}
+    stores = []
+    for name, batches in (("a", [1, 2, 3]), ("b", [3, 1, 2]), ("new", None)):
+        folder = write_folder(spark, str(tmp_path / name / "data"), orders=[], **masters)
+        store = TableStore(spark, str(tmp_path / name / "wh"))
+        stores.append(store)
+        load_feed(feed(first if batches else corrected), "orders", store)
+        jobs.ingest_all(Inputs(spark, folder), store)
+        Warehouse(store).build()
+        keys = {r.order_id: r.fact_sk for r in Warehouse(store).table("fact_orders").collect()}
+        for b in batches or []:
+            jobs.reload_orders(feed({b: corrected.get(b, [])}), store, [b])
+        if batches:
+            after = {r.order_id: r.fact_sk for r in Warehouse(store).table("fact_orders").collect()}
+            assert after["O2"] == keys["O2"] and len(set(after.values())) == len(after)
+    want = tables(stores[2])
+    assert [r[0] for r in want[0]] == ["O1", "O2", "O3"]
+    assert tables(stores[0]) == want and tables(stores[1]) == want
+    assert spark.read.parquet(stores[0].path("raw_orders")).count() == 4
+    jobs.reload_orders(feed(corrected), stores[0], [3])
+    assert tables(stores[0]) == want
