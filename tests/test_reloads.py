@@ -10,11 +10,12 @@ import re
 
 import pytest
 
-from starmart.plans import analytics, jobs, reports
+from starmart.plans import analytics, jobs, quality, reports
 from starmart.plans.ingest import load_feed, read_quarantine, read_raw
 from starmart.plans.landing import load_landing
 from starmart.plans.quality import QualityGateClosed
 from starmart.plans.warehouse import AGGREGATE_TABLES, Warehouse
+from starmart.session import new_work_dir
 from starmart.sources.feeds import Inputs
 from starmart.sources.store import TableStore
 from tests.fixtures import (CUSTOMERS, PRODUCTS, customer_rows, product_rows, BATCHES_SCHEMA, CHECK_RULES, LANDING_SCHEMA, ORDER_SCHEMA, order_rows,
@@ -88,6 +89,19 @@ def test_orders_are_scanned_once(spark, folder, query):
     assert scans(query(spark, folder), "total_amount") == 1
 
 
+def test_row_rules_read_each_table_once(spark, folder):
+    store = TableStore(spark, new_work_dir(spark, "rules"))
+    jobs.build_warehouse_in(spark, Inputs(spark, folder), store)
+    q = jobs.warehouse_quality_inputs(Warehouse(store))
+    thresholds = {name: 200_000 for name in quality.ROW_RULES}
+    plan = quality.fused_plan({name: quality.rule_plan(name, 200_000, q) for name in thresholds}, thresholds, q)
+    assert {r.check: r.result for r in plan.collect()} == {
+        "missing_order_id": 0, "negative_amount": 1, "fact_not_empty": 8, "high_value_orders": 1,
+        "date_year_present": 0, "nonpositive_price": 1, "category_not_empty": 2}
+    tables = {table for table, _ in quality.ROW_RULES.values()}
+    assert plan._jdf.queryExecution().sparkPlan().toString().count("FileScan") == len(tables)
+
+
 def test_recency_over_known_and_unknown_customers(spark, folder):
     got = {r.customer_id: (str(r.last_order_date), r.recency_days, r.frequency)
            for r in analytics.customer_recency_frequency_value(spark, folder).collect()}
