@@ -25,6 +25,7 @@ from .quality import (REPORT_SCHEMA, QualityInputs, enforce_gate, evaluate_rules
 from .reports import ReportInputs, category_sales
 from .star import Star
 from .star_sql import REPORT_CTES, lenient_decimal_sql
+from .versions import Versions, version_totals
 from .warehouse import AGGREGATE_TABLES, MODEL_TABLES, Warehouse
 
 PROGRESS = "load_progress"
@@ -136,12 +137,13 @@ def feed_batches(inputs: Inputs) -> list[int]:
 
 
 def run_incremental(spark: SparkSession, inputs: Inputs, store: TableStore,
-                    stop_after: int | None = None) -> list[int]:
+                    stop_after: int | None = None, versions: Versions | None = None) -> list[int]:
     """Take batches one at a time, in ascending order, into the warehouse.
 
     Per batch: ingest its files, extend dimensions and fact, refresh the
     aggregates, run the checks, write that batch's quality report, export
-    the dashboard if the gate is open, then record the batch as complete.
+    the dashboard if the gate is open, publish the tables in ``versions`` (if
+    given) under the batch's number, then record the batch as complete.
     Completed batches are skipped, so a stopped run resumes at the first
     incomplete batch and no batch is loaded twice. ``stop_after`` ends the
     run after that many batches (to simulate a stop). Returns the batches
@@ -159,6 +161,8 @@ def run_incremental(spark: SparkSession, inputs: Inputs, store: TableStore,
         w.build(batch_id=b)
         publish_reports(spark, w, rules, store.path(f"{BATCH_REPORTS}/batch_id={b}"),
                         store.path(f"reports/dashboard/batch_id={b}"))
+        if versions is not None:
+            versions.publish(b)
         store.append(spark.createDataFrame([(b, _now())], PROGRESS_SCHEMA), PROGRESS)
         loaded.append(b)
     return loaded
@@ -250,6 +254,15 @@ def incremental_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(store).table("fact_orders")
 
 
+def publish_warehouse_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all batches one at a time, publishing a version after each; returns
+    the rows and revenue of every version's tables, read back at the end."""
+    store = _fresh(spark, "versions")
+    versions = Versions(store)
+    run_incremental(spark, Inputs(spark, data_dir), store, versions=versions)
+    return version_totals(versions)
+
+
 def stored_quality_history(store: TableStore) -> DataFrame:
     """One row per batch from the quality reports that the batch loop has stored."""
     reports = (store.spark.read.schema(f"{REPORT_SCHEMA}, batch_id bigint")
