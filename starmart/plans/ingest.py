@@ -11,6 +11,7 @@ duplicates rows. A load log keeps the loaded and skipped records of each load.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,10 +87,11 @@ def replace_batches(store: TableStore, entity: str, accepted: DataFrame, rejecte
         # Counting by partition reads no more than the files' row counts.
         stored = store.read(name, "batch_id bigint").where(F.col("batch_id").isin(list(written)))
         counts = counts.join(stored.groupBy("batch_id").agg(F.count("*").alias(count)), "batch_id", "left")
-    log, now = f"{LOAD_LOG}/entity={entity}", dt.datetime.now(dt.timezone.utc)
-    stamp = F.lit(now).cast("timestamp")
-    store.append(counts.na.fill(0).withColumn("logged_at", stamp), log)
-    return store.read(log, LOAD_LOG_SCHEMA).filter(F.col("logged_at") == stamp).drop("logged_at")
+    stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
+    # A folder for each load, as loads may run at the same time.
+    entry = f"{LOAD_LOG}/entity={entity}/load={uuid.uuid4().hex}"
+    store.overwrite(counts.na.fill(0).withColumn("logged_at", stamp), entry)
+    return store.read(entry, LOAD_LOG_SCHEMA).drop("logged_at")
 
 
 def load_feed(feed: DataFrame, entity: str, store: TableStore,
