@@ -20,6 +20,7 @@ from starmart.llm.storage import table
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
           "ids binary")
+WORD_END = "</w>"
 # Python's split() also breaks at these, which tokenisers take as characters.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -28,15 +29,35 @@ class WordTokenizer:
     """Token ids of texts for a lower-case vocabulary that never joins words across white space.
 
     Ids are kept per word in a cache of about ``cache_words`` entries at most, so a
-    frequent word is tokenised once per task. New words are tokenised together,
+    frequent word is tokenised once per worker process. New words are tokenised together,
     as one text, and told apart by their places in it.
     """
 
-    def __init__(self, path: str, cache_words: int = 600_000):
+    def __init__(self, path: str, cache_words: int = 1_000_000):
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         self._cache: dict[str, bytes] = {}
         self._cache_words = cache_words
+        self._ends_word = np.zeros(max(self._tokenizer.get_vocab().values(), default=0) + 1, bool)
+        self._ends_word[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+
+    @classmethod
+    def of_worker(cls, path: str) -> WordTokenizer:
+        """The tokeniser of this worker process, with the words that its earlier tasks have met."""
+        if "_own" not in vars(cls) or cls._own[0] != path:
+            cls._own = (path, cls(path))
+        return cls._own[1]
+
+    def _encode_letters(self, words: list[str]) -> list[bytes] | None:
+        """Ids of words that consist of letters, told apart by the tokens that end a word.
+
+        That spares the tokeniser from tracking places in the text."""
+        found = np.asarray(self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        bounds = [0, *(4 * (np.flatnonzero(self._ends_word[found]) + 1)).tolist()]
+        if len(bounds) != len(words) + 1:
+            return None
+        ids = found.tobytes()
+        return [ids[a:b] for a, b in zip(bounds, bounds[1:])]
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         found = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
@@ -58,8 +79,12 @@ class WordTokenizer:
         cache = self._cache
         ended = {w for w in new if w[-1] in ".," and w[-2:-1].lower().isalpha()}
         plain = [w for w in (new - ended) | {w[:-1] for w in ended} | {".", ","} if w not in cache]
-        if plain:
-            cache.update(zip(plain, self._encode_words(plain)))
+        letters = [w for w in plain if w.isalpha()]
+        mixed = [w for w in plain if not w.isalpha()]
+        if letters:
+            cache.update(zip(letters, self._encode_letters(letters) or self._encode_words(letters)))
+        if mixed:
+            cache.update(zip(mixed, self._encode_words(mixed)))
         for w in ended:
             cache[w] = cache[w[:-1]] + cache[w[-1]]
 
@@ -69,10 +94,10 @@ class WordTokenizer:
         if len(self._cache) > self._cache_words:
             self._cache.clear()
         cache = self._cache
-        new = {w for words in split if words for w in words if w not in cache}
+        new = set().union(*filter(None, split)).difference(cache)
         if new:
             self._add(new)
-        return [b"".join([cache[w] for w in words]) if words is not None else self._encode_text(text)
+        return [b"".join(map(cache.__getitem__, words)) if words is not None else self._encode_text(text)
                 for words, text in zip(split, texts)]
 
     @staticmethod
@@ -135,7 +160,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
                         ("offset", pa.int64()), ("ids", pa.binary())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = WordTokenizer.of_worker(tokenizer_file)
         first = TaskContext.get().partitionId() << 40
         names: list[int | None] = []
         ids: list[bytes] = []
