@@ -1,6 +1,6 @@
 """A toxicity classifier trained by weak supervision.
 
-Voters are word stems found more often in toxic documents, and patterns. Each
+Voters are words and word stems found more often in toxic documents, and patterns. Each
 votes by being present. A generative model with a hidden toxic or clean state
 estimates how often each voter is present in either state, and how voters depend
 on each other beyond it; voters that repeat one another have one vote together. A
@@ -22,7 +22,10 @@ from pyspark.sql import functions as F
 from starmart.llm.storage import stored, table
 
 STEMS = range(4, 9)
-WORD_START = re.compile(rf"(?<![^\W_])[^\W\d_]{{{STEMS[0]},{STEMS[-1]}}}")
+WORD = re.compile(r"[^\W\d_]+")
+# Neighbouring letters of scripts that put no spaces between words: Thai to Burmese, Khmer,
+# kana and ideographs.
+PAIR = re.compile(r"(?=([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]{2}))")
 PATTERNS = {
     "!shouting": re.compile(r"[!?]{3}"),
     "!masked": re.compile(r"[^\W\d_][*#@$]{2,}[^\W\d_]"),
@@ -31,10 +34,19 @@ PATTERNS = {
 
 
 def text_features(text: str | None) -> set[str]:
-    """The first four to eight letters of a text's words, lower-cased, and the patterns it shows."""
+    """What a text shows of words, lower-cased, and of patterns.
+
+    A word counts by its stems, the first four to eight letters; a shorter or
+    longer one also as a whole, with an equals sign behind it. Where words have no
+    spaces between them, each two neighbouring letters count.
+    """
     text = text or ""
-    starts = set(WORD_START.findall(text.lower()))
-    found = {start[:n] for start in starts for n in range(STEMS[0], len(start) + 1)}
+    lower = text.lower()
+    words = set(WORD.findall(lower))
+    found = {word[:n] for word in words for n in range(STEMS[0], min(len(word), STEMS[-1]) + 1)}
+    found.update(word + "=" for word in words if len(word) not in STEMS)
+    if not lower.isascii():
+        found.update(PAIR.findall(lower))
     found.update(name for name, pattern in PATTERNS.items() if pattern.search(text))
     return found
 
@@ -132,7 +144,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 10_0
     """Learn from the labelled documents.
 
     ``labels`` needs doc_id and toxic (0, 1; NULLs are passed over). Of more than
-    about ``max_documents`` labelled rows a fixed pseudo-random share is used.
+    about ``max_documents`` labelled rows a fixed pseudo-random share is used. The
+    model has at most ``max_features`` features, those that tell the two states
+    apart best, and of these at most ``max_voters`` voters.
     Without toxic examples every text scores low.
     """
     labels = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic")
@@ -151,6 +165,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 10_0
            / F.sqrt(rate * (1 - rate) * (1 / toxic + 1 / clean) + 1e-12))
     best = (counts.where("t + c >= 5").withColumn("gap", gap).where(F.abs("gap") > 4)
             .orderBy(F.desc(F.abs("gap")), "feature").limit(max_features).collect())
+    # A whole word adds nothing where a stem of it, found in more documents, tells as well.
+    stems = {r["feature"] for r in best}
+    best = [r for r in best if not r["feature"].endswith("=")
+            or stems.isdisjoint(r["feature"][:n] for n in STEMS if n < len(r["feature"]))]
     names = [r["feature"] for r in best]
     rows = sample.select(F.array_intersect("features", F.lit(names) if names else F.array())
                          .alias("features")).toPandas()

@@ -41,14 +41,15 @@ def train_dictionary(pages: DataFrame, samples: int = 200, size: int = 32_768) -
         return b""
 
 
-def _record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None,
+def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None,
             date: str) -> bytes:
     http = (b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             b"Content-Length: %d\r\n\r\n" % len(payload))
     block = http if refers_to is not None else http + payload
-    target = "".join(c if c > " " else f"%{ord(c):02X}" for c in url or f"{ID_PREFIX}{page_id}")
+    name = f"{ID_PREFIX}{'' if page_id is None else page_id}"
+    target = "".join(c if c > " " else f"%{ord(c):02X}" for c in url or name)
     head = [("WARC-Type", "response" if refers_to is None else "revisit"),
-            ("WARC-Record-ID", f"<{ID_PREFIX}{page_id}>"), ("WARC-Date", date),
+            ("WARC-Record-ID", f"<{name}>"), ("WARC-Date", date),
             ("WARC-Target-URI", target), ("WARC-Payload-Digest", f"sha256:{digest}"),
             ("Content-Type", "application/http;msgtype=response"), ("Content-Length", str(len(block)))]
     if refers_to is not None:
@@ -63,7 +64,8 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 100,
     """Write a record for every row of ``pages`` to archives in the new folder ``path``.
 
     ``pages`` needs page_id, url and html; its other columns are ignored. A NULL
-    html is empty, a NULL url becomes the record's id. Among equal payloads of
+    html is empty, a NULL url becomes the record's id, a NULL page_id leaves the
+    number out of it. Among equal payloads of
     at least ``min_revisit_bytes`` the one with the smallest page_id is a
     response and the others are revisits of it; rows that repeat a page_id are
     written again. Each input partition becomes one archive.
@@ -74,7 +76,7 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 100,
         "page_id", F.sha2("payload", 256).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
     again = (digests.join(first.where("n > 1"), "digest").where("page_id > first")
-             .groupBy("page_id").agg(F.min("first").alias("refers_to")))
+             .groupBy("page_id", "digest").agg(F.min("first").alias("refers_to")))
     dictionary = train_dictionary(rows)
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +93,8 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 100,
                 start = []
                 yield pa.record_batch([pa.array(out, pa.binary())], ["value"])
 
-    (rows.join(again, "page_id", "left").select("page_id", "url", "payload", "refers_to")
+    # Rows that repeat a page_id may differ in their payload.
+    (rows.withColumn("digest", F.sha2("payload", 256)).join(again, ["page_id", "digest"], "left").select("page_id", "url", "payload", "refers_to")
      .mapInArrow(frames, "value binary").select(F.col("value").cast("string").alias("value"))
      .write.option("lineSep", SEPARATOR).text(path))
 
@@ -127,7 +130,11 @@ def _parse(data: bytes) -> dict:
     fields = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
     out = dict.fromkeys(("page_id", "record_type", "url", "refers_to", "payload_digest",
                          "payload_bytes", "payload", "problem"))
-    page = lambda name: int(fields[name].strip("<>").removeprefix(ID_PREFIX)) if name in fields else None
+
+    def page(name: str) -> int | None:
+        number = fields.get(name, "").strip("<>").removeprefix(ID_PREFIX)
+        return int(number) if number else None
+
     try:
         out |= {"page_id": page("warc-record-id"), "refers_to": page("warc-refers-to"),
                 "record_type": fields["warc-type"], "url": fields["warc-target-uri"],

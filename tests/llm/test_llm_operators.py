@@ -180,6 +180,25 @@ def test_archives_round_trip(spark, tmp_path):
         assert (r.record_type, r.refers_to) == (("revisit", 1) if page_id == 3 else ("response", None))
 
 
+def test_repeated_and_missing_page_ids_keep_their_payloads(spark, tmp_path):
+    one, other = "one " * 40, "other " * 40
+    rows = [(1, None, one), (2, None, one), (2, None, other), (2, None, one), (None, None, other), (None, "http://a", "x")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/w")
+    got = [(r.page_id, r.record_type, r.refers_to, r.payload and r.payload.decode(), r.problem)
+           for r in warc.read_archives(spark, f"{tmp_path}/w").collect()]
+    assert sorted(got, key=repr) == sorted([
+        (1, "response", None, one, None), (2, "revisit", 1, None, None), (2, "revisit", 1, None, None),
+        (2, "response", None, other, None), (None, "response", None, other, None),
+        (None, "response", None, "x", None)], key=repr)
+
+
+def test_toxicity_features_cover_whole_texts():
+    found = toxicity.text_features("Die! x2y antidisestablish \u4f60\u597d\u5417")
+    assert {"die=", "x=", "y=", "anti", "antidise", "antidisestablish=", "\u4f60\u597d", "\u597d\u5417"} <= found
+    assert toxicity.text_features("word " * 100_000 + "end") == {"word", "end="}
+    assert toxicity.text_features(None) == toxicity.text_features("") == set()
+
+
 def test_damaged_archive_is_reported():
     import zstandard
     frame = zstandard.ZstdCompressor().compress(b"record")
