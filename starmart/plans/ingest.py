@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import join_fields
+from ..operators.concurrent import run_all
 from ..operators.dedup import distinct_records
 from ..operators.validate import with_rejection_reason
 from ..schemas import (ENTITY_FIELDS, FEED_TABLE, LOAD_COLUMNS, RAW_SCHEMAS, RAW_TABLE,
@@ -79,14 +80,18 @@ def replace_batches(store: TableStore, entity: str, accepted: DataFrame, rejecte
     no accepted or no rejected record, or no record at all. Adds the loaded and
     skipped records of each batch to the load log and returns them."""
     batches = set(batches)
-    counts = store.spark.createDataFrame([(b,) for b in sorted(batches)], "batch_id bigint")
-    for rows, name, count in ((accepted, RAW_TABLE[entity], "loaded"),
-                              (rejected, f"{QUARANTINE}/entity={entity}", "skipped")):
-        written = store.replace_partitions(rows, name, "batch_id")
+    names = {RAW_TABLE[entity]: (accepted, "loaded"), f"{QUARANTINE}/entity={entity}": (rejected, "skipped")}
+
+    def write(name: str) -> set[int]:
+        written = store.replace_partitions(names[name][0], name, "batch_id")
         store.empty_partitions(name, "batch_id", batches - written)
+        return written
+
+    counts = store.spark.createDataFrame([(b,) for b in sorted(batches)], "batch_id bigint")
+    for name, written in zip(names, run_all([lambda n=n: write(n) for n in names])):
         # Counting by partition reads no more than the files' row counts.
         stored = store.read(name, "batch_id bigint").where(F.col("batch_id").isin(list(written)))
-        counts = counts.join(stored.groupBy("batch_id").agg(F.count("*").alias(count)), "batch_id", "left")
+        counts = counts.join(stored.groupBy("batch_id").agg(F.count("*").alias(names[name][1])), "batch_id", "left")
     stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     # A folder for each load, as loads may run at the same time.
     entry = f"{LOAD_LOG}/entity={entity}/load={uuid.uuid4().hex}"

@@ -95,11 +95,15 @@ class Warehouse:
                             "customer_sk", "product_sk")
 
     # -- insert-only extension ----------------------------------------------------------
+    def _not_stored(self, new: DataFrame, name: str, key: str, arrived: DataFrame) -> DataFrame:
+        """The rows of ``new`` whose key the table does not have yet."""
+        return without_stored(new, self.stored(name), key, arrived) if self.store.exists(name) else new
+
     def extend_dim_customer(self, customers: DataFrame) -> None:
         """Append customers whose id is not stored yet, numbered after the
         stored maximum in the arrival order of their first records."""
         stored = self.stored("dim_customer")
-        new = without_stored(first_records(customers, "customer_id"), stored, "customer_id", customers)
+        new = self._not_stored(first_records(customers, "customer_id"), "dim_customer", "customer_id", customers)
         numbered = number_by_arrival(new, "customer_sk", _max_key(stored, "customer_sk"))
         self.store.append(numbered.select(*DIM_CUSTOMER_COLUMNS, "src_batch_id",
                                           "src_line_no", "src_file"), "dim_customer")
@@ -107,7 +111,7 @@ class Warehouse:
     def extend_dim_product(self, products: DataFrame) -> None:
         """Append new product ids with a typed price; stock is dropped."""
         stored = self.stored("dim_product")
-        new = (without_stored(first_records(products, "product_id"), stored, "product_id", products)
+        new = (self._not_stored(first_records(products, "product_id"), "dim_product", "product_id", products)
                .withColumn("unit_price", strict_decimal("unit_price", MONEY)))
         numbered = number_by_arrival(new, "product_sk", _max_key(stored, "product_sk"))
         self.store.append(numbered.select(*DIM_PRODUCT_COLUMNS, "src_batch_id",
@@ -134,9 +138,7 @@ class Warehouse:
     def extend_fact(self, orders: DataFrame) -> None:
         """Append the first non-cancelled record of each order id not stored yet."""
         stored = self.stored("fact_orders")
-        new = self._first_orders(orders)
-        if self.store.exists("fact_orders"):
-            new = without_stored(new, stored, "order_id", orders)
+        new = self._not_stored(self._first_orders(orders), "fact_orders", "order_id", orders)
         # Numbering reads its input twice: once per block of lines, once per row.
         numbered = number_by_arrival(written_once(self._keyed_orders(new), "new-orders"), "fact_sk",
                                      _max_key(stored, "fact_sk"))
@@ -183,8 +185,11 @@ class Warehouse:
         self.refresh_aggregates(None if batch_id is None else [batch_id])
 
     def sum_batches(self, batches: Iterable[int] | None = None) -> None:
-        """Store the sums of the fact's ``batches`` (all if None) per product, date and customer."""
+        """Store the sums of the fact's ``batches`` (all if None) per product, date and customer.
+
+        The first call sums all batches, so that later ones can add to them."""
         fact = self.stored("fact_orders")
+        batches = batches if self.store.exists(SALES_BY_BATCH) else None
         if batches is not None:
             batches = set(batches)
             fact = fact.where(F.col("src_batch_id").isin(list(batches)))
@@ -198,12 +203,14 @@ class Warehouse:
         """Overwrite the three aggregate tables; returns rows written per table.
 
         ``batches`` names the only batches whose orders changed since the last
-        refresh; None reads the whole fact."""
-        self.sum_batches(batches)
-        # A sum stands under one of the three keys and has NULL for the others,
-        # which match no dimension row.
-        sums = self.store.read(SALES_BY_BATCH, SALES_BY_BATCH_SCHEMA)
-        r = replace(self.report_inputs(), fact=sums)
+        refresh; None reads the whole fact. Sums per batch are kept from the first
+        refresh of single batches on."""
+        r = self.report_inputs()
+        if batches is not None or self.store.exists(SALES_BY_BATCH):
+            self.sum_batches(batches)
+            # A sum stands under one of the three keys and has NULL for the others,
+            # which match no dimension row.
+            r = replace(r, fact=self.store.read(SALES_BY_BATCH, SALES_BY_BATCH_SCHEMA))
         run_all([lambda: self.store.overwrite(category_sales(r), "agg_sales_by_category"),
                  lambda: self.store.overwrite(month_sales(r), "agg_sales_by_month"),
                  lambda: self.store.overwrite(customer_spend(r), "agg_top_customers")])
