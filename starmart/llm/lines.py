@@ -7,7 +7,9 @@ Each line is known by a few of its word n-grams: those with the smallest hashes,
 as many as it takes to have one more without common words than edits are allowed.
 Edits cannot touch all of these, so near lines share one. Lines that share an
 n-gram are compared by length, the n-gram's place and a small sketch of their
-words; for those still alike the edit distance is computed on all words.
+words; for those still alike the edit distance is computed on all words. Words
+count as equal there if 16 bits of their hashes are, so that one line in millions
+may go with a word more of difference.
 
 Which n-grams come first does not matter as long as all lines agree. Those that a
 sample of the documents has often come last, so that lines seldom meet by them.
@@ -23,13 +25,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.jaccard import BASE, _by_size, _joined, _mixed
+from starmart.llm.jaccard import BASE, _by_size, _mixed
 from starmart.llm.storage import stored, table
-from starmart.llm.words import words
 
 GRAM_WORDS = 4
 WORDS_AN_EDIT = 10
 CHUNK_BYTES = 2 << 20
+BUCKET_BYTES = 16 << 20
 SAMPLE_DOCS, SAMPLE_CHARS, COMMON_FROM = 1000, 4000, 3
 SLOTS = 1 << 20
 LAST = np.uint64((1 << 64) - 1)
@@ -172,28 +174,45 @@ def _described(data: np.ndarray, ends: np.ndarray, ids: np.ndarray, versions: np
     return {name: value.astype(kind) for (name, kind), value in zip(DEALT.items(), values)}
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """All first bytes of the values, then all second ones: a shuffle compresses high bytes away."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+
+
+def _unpacked(cells: pa.ChunkedArray, kind: str) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    parts = [np.frombuffer(cell, np.uint8).reshape(width, -1) for cell in cells.to_pylist()]
+    return np.ascontiguousarray(np.concatenate(parts, axis=1).T).view(kind).ravel()
+
+
+def _texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the texts in the third column, and where each starts and the last ends."""
+    texts = batch.column(2).cast(pa.large_binary()).fill_null(b"")
+    return (np.frombuffer(texts.buffers()[2] or b"", np.uint8),
+            np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1])
+
+
 def _dealt(buckets: int, min_near_words: int, common: np.ndarray):
     """Packed lines and n-grams of each batch of documents, a row for each bucket of hash values."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, versions = np.asarray(batch.column(0)), np.asarray(batch.column(1))
-            texts = batch.column(2).cast(pa.large_binary()).fill_null(b"")
-            ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-            data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+            data, ends = _texts(batch)
             parts = [_described(data[ends[a]:ends[b]], ends[a:b + 1] - ends[a], ids[a:b], versions[a:b],
                                 min_near_words, common)
                      for a, b in _by_size(ends, CHUNK_BYTES)]
             if not parts:
                 continue
             rows = {"bucket": pa.array(np.arange(buckets), pa.int32())}
-            for kind, by in ((LINES, "line_keys"), (GRAMS, "grams"), (GONE, "gone_nos")):
+            for kind, by in ((LINES, "line_keys"), (GRAMS, "grams"), (GONE, "gone_docs")):
                 # A line's n-grams are those with small hashes, so that only the lowest bits deal evenly.
-                bucket = (np.concatenate([p[by] for p in parts]).astype(np.uint64) % np.uint64(buckets)).astype(np.uint16)
+                bucket = np.concatenate([p[by] for p in parts]).astype(np.uint64) % np.uint64(buckets)
+                bucket = bucket.astype(np.min_scalar_type(buckets))
                 order = np.argsort(bucket, kind="stable")
                 bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
                 for name in kind:
                     column = np.concatenate([p[name] for p in parts])[order]
-                    rows[name] = pa.array([column[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+                    rows[name] = pa.array([_packed(column[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
             yield pa.record_batch(list(rows.values()), list(rows))
     return deal
 
@@ -204,7 +223,7 @@ def _matched(rows: pa.Table) -> pa.Table:
     A repeated line has no n-gram. A line's n-gram names the earliest other line
     that has it too and may be near, if one stands before the line.
     """
-    c = {name: _joined(rows.column(name), kind) for name, kind in DEALT.items()}
+    c = {name: _unpacked(rows.column(name), kind) for name, kind in DEALT.items()}
     _, again = _repeats(*[c[name] for name in LINES])
     gone = [np.concatenate((c[f"gone_{x}"], c[f"line_{x}"][again])) for x in ("docs", "versions", "nos")]
 
@@ -279,23 +298,48 @@ def _within(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The lines whose words are near the other line's."""
     for batch in batches:
-        (a, a_at), (b, b_at) = ((np.asarray(x.values), np.asarray(x.offsets)) for x in (
-            batch.column("words"), batch.column("other")))
-        sizes = _allowed(np.minimum(np.diff(a_at), np.diff(b_at))).tolist()
-        near = [_within(a[i:j], b[k:m], e) for i, j, k, m, e in zip(a_at, a_at[1:], b_at, b_at[1:], sizes)]
+        near = []
+        for a, b in zip(batch.column("words").to_pylist(), batch.column("other").to_pylist()):
+            a, b = np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2")
+            near.append(_within(a, b, int(_allowed(min(len(a), len(b))))))
         yield batch.select(AT).filter(pa.array(near, pa.bool_()))
 
 
+def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each text 16 bits of every word's hash, and how many words each line has."""
+    for batch in batches:
+        data, ends = _texts(batch)
+        codes, counts = [], []
+        for a, b in _by_size(ends, CHUNK_BYTES):
+            hashes, owner, line_no = _words(data[ends[a]:ends[b]], ends[a:b + 1] - ends[a])
+            code = (hashes >> np.uint64(48)).astype("<u2")
+            bounds = np.searchsorted(owner, np.arange(b - a + 1))
+            for i, j in zip(bounds[:-1], bounds[1:]):
+                codes.append(code[i:j].tobytes())
+                counts.append(np.bincount(line_no[i:j]).astype("<i4").tobytes())
+        yield pa.record_batch([*batch.columns[:2], pa.array(codes, pa.binary()), pa.array(counts, pa.binary())],
+                              ["doc_id", "version", "codes", "counts"])
+
+
+def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The wanted lines of each text, a row each."""
+    for batch in batches:
+        wanted = batch.column("wanted")
+        words = []
+        for codes, counts, nos in zip(*(batch.column(c).to_pylist() for c in ("codes", "counts", "wanted"))):
+            ends = 2 * np.concatenate(([0], np.cumsum(np.frombuffer(counts, "<i4"))))
+            words += [codes[ends[i]:ends[i + 1]] for i in nos]
+        of = np.repeat(np.arange(len(wanted)), np.diff(np.asarray(wanted.offsets)))
+        yield pa.record_batch([batch.column("doc_id").take(pa.array(of)), batch.column("version").take(pa.array(of)),
+                               wanted.flatten(), pa.array(words, pa.binary())], [*AT, "words"])
+
+
 def _with_words(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add the hashes of their words to ``lines``; only these lines leave a document."""
+    """Add their coded words to ``lines``; only these lines leave a document."""
     wanted = lines.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("wanted"))
-    # As a generator's output, the lines are split once a document and not once a wanted line.
-    texts = (docs.join(wanted, ["doc_id", "version"])
-             .select("doc_id", "version", "wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines")))
-    found = texts.select("doc_id", "version", F.inline(F.transform("wanted", lambda i: F.struct(
-        i.alias("line_no"), F.get("lines", i).alias("line")))))
-    return (found.select(*AT, F.transform(words(F.col("line")), lambda w: F.xxhash64(w)).alias("words"))
-            .dropDuplicates(AT))
+    return (docs.mapInArrow(_coded, "doc_id long, version int, codes binary, counts binary")
+            .join(wanted, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
+            .mapInArrow(_wanted, "doc_id long, version int, line_no int, words binary"))
 
 
 def _versioned(docs: DataFrame) -> DataFrame:
@@ -304,8 +348,9 @@ def _versioned(docs: DataFrame) -> DataFrame:
 
 def _repeated(docs: DataFrame, min_near_words: int) -> DataFrame:
     """The lines to remove, as rows (doc_id, version, line_no)."""
-    buckets = min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 65_535)
     texts = _versioned(docs)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
     found = stored(texts.mapInArrow(_dealt(buckets, min_near_words, _common(texts, min_near_words)),
                                     "bucket int, " + ", ".join(f"{name} binary" for name in DEALT))
                    .groupBy("bucket").applyInArrow(_matched, MATCHES), "line-matches")
