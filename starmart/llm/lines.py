@@ -41,11 +41,11 @@ AT = ["doc_id", "version", "line_no"]
 OTHER = ["other_id", "other_version", "other_no"]
 # What is dealt out by hash: lines, n-grams of lines, and lines known to repeat.
 LINES = {"line_keys": "<u8", "line_docs": "<i8", "line_versions": "<i4", "line_nos": "<i4"}
-GRAMS = {"grams": "<u8", "tags": "<u4", "sketches": "<u4", "sizes": "<i4", "places": "<i4",
+GRAMS = {"grams": "<u8", "tags": "<u4", "sketches": "<u8", "sizes": "<i4", "places": "<i4",
          "gram_docs": "<i8", "gram_versions": "<i4", "gram_nos": "<i4"}
 GONE = {"gone_docs": "<i8", "gone_versions": "<i4", "gone_nos": "<i4"}
 DEALT = LINES | GRAMS | GONE
-MATCHES = ("doc_id long, version int, line_no int, gram long, sketch int, size int, place int, "
+MATCHES = ("doc_id long, version int, line_no int, gram long, sketch long, size int, place int, "
            "other_id long, other_version int, other_no int")
 
 
@@ -152,7 +152,7 @@ def _described(data: np.ndarray, ends: np.ndarray, ids: np.ndarray, versions: np
     line = np.repeat(np.arange(len(first)), sizes)
     place = np.arange(len(hashes)) - first[line]
     keys = _mixed(np.add.reduceat(_mixed(hashes + (place + 1).astype(np.uint64) * np.uint64(BASE)), first))
-    sketches = np.bitwise_xor.reduceat(np.uint32(1) << (hashes >> np.uint64(59)).astype(np.uint32), first)
+    sketches = np.bitwise_xor.reduceat(np.uint64(1) << (hashes >> np.uint64(58)), first)
     docs, versions, nos = ids[owner[first]], versions[owner[first]], line_no[first]
     new, again = _repeats(keys, docs, versions, nos)
 
@@ -262,7 +262,7 @@ def _matched(rows: pa.Table) -> pa.Table:
     for i, name in enumerate(("gram_docs", "gram_versions", "gram_nos")):
         out.append(pa.array(np.concatenate((gone[i], g[name][use]))))
     missing = np.concatenate((np.ones(len(blank), dtype=bool), np.zeros(len(use), dtype=bool)))
-    for name, kind in (("grams", "<i8"), ("sketches", "<i4"), ("sizes", "<i4"), ("places", "<i4")):
+    for name, kind in (("grams", "<i8"), ("sketches", "<i8"), ("sizes", "<i4"), ("places", "<i4")):
         out.append(pa.array(np.concatenate((blank.astype(kind), g[name][use].view(kind))), mask=missing))
     for name in ("gram_docs", "gram_versions", "gram_nos"):
         out.append(pa.array(np.concatenate((blank.astype(g[name].dtype), g[name][to])),
@@ -365,14 +365,18 @@ def _repeated(docs: DataFrame, min_near_words: int) -> DataFrame:
     first = stored(near(shared.where("other_id IS NOT NULL")), "near-lines")
     # Lines that are not near the earliest candidate are compared with all others before them.
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
-    edits = F.greatest(F.lit(1), F.floor(F.least(x("size"), y("size")) / WORDS_AN_EDIT))
+    edits = F.least(x("edits"), y("edits"))
     at = lambda side, names: F.struct(*[side(c).alias(to) for c, to in zip(names, AT)])
+    shared = shared.withColumn("edits", F.greatest(F.lit(1), F.expr(f"int(size div {WORDS_AN_EDIT})")))
+    # Rows are only built for the pairs that the plain numbers leave.
     rest = (shared.where("other_id IS NOT NULL").join(first, AT, "left_anti").alias("x")
-            .join(shared.alias("y"), (x("gram") == y("gram")) & (at(y, AT) < at(x, AT)) & (at(y, AT) > at(x, OTHER))
+            .join(shared.alias("y"), (x("gram") == y("gram")) & (y("doc_id") <= x("doc_id")) & (y("doc_id") >= x("other_id"))
                   & (F.abs(x("size") - y("size")) <= edits) & (F.abs(x("place") - y("place")) <= edits)
-                  & (F.bit_count(x("sketch").bitwiseXOR(y("sketch")).cast("long").bitwiseAND(0xFFFFFFFF)) <= 2 * edits))
+                  & (F.bit_count(x("sketch").bitwiseXOR(y("sketch"))) <= 2 * edits)
+                  & (at(y, AT) < at(x, AT)) & (at(y, AT) > at(x, OTHER)))
             .select(*[x(c).alias(c) for c in AT], *[y(c).alias(o) for c, o in zip(AT, OTHER)]))
-    return found.where("gram IS NULL").select(AT).unionByName(first).unionByName(near(rest))
+    further = stored(near(rest), "further-near-lines")
+    return found.where("gram IS NULL").select(AT).unionByName(first).unionByName(further)
 
 
 def repeated_lines(docs: DataFrame, min_near_words: int = 8) -> DataFrame:
