@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from starmart.functions.labels import currency_label
 from starmart.functions.numbers import lenient_decimal, lenient_int
 from starmart.operators.keys import dense_number
 from starmart.plans import approx, jobs, landing, reports
@@ -52,6 +53,15 @@ LANDING = [
 ]
 
 
+def test_currency_labels(spark):
+    labels = {"13445290.00": "₹1.34 Cr", "10000000": "₹1.00 Cr", "9999999": "₹100.0 L", "1740000": "₹17.4 L",
+              "100000": "₹1.0 L", "99999.99": "₹99,999.99", "48990": "₹48,990", "1234.50": "₹1,234.5",
+              "0": "₹0", "-50.25": "₹-50.25", None: None}
+    values = spark.createDataFrame([(v,) for v in labels], "v string")
+    got = values.select("v", currency_label(F.col("v").cast("decimal(28,2)")).alias("label")).collect()
+    assert {r.v: r.label for r in got} == labels
+
+
 def test_landing_parser(spark, tmp_path):
     batches = [(1, 9, "orders", "orders_9.csv", dt.datetime(2024, 2, 1), 7, "h")]
     folder = write_folder(spark, str(tmp_path / "landing"), landing=LANDING, batches=batches)
