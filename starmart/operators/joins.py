@@ -39,12 +39,13 @@ def salted_lookup(big: DataFrame, dim: DataFrame, key: str, row_id: str, how: st
     (deterministic, so a recomputed task salts the same way) and its
     dimension row is repeated once per salt; every other key keeps salt 0.
     The join on (key, salt) then spreads a hot key over ``salts`` tasks.
+    Rows with a NULL key match nothing and are spread over all tasks.
     """
     hot = (big.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
            .filter(F.col("_n") >= hot_rows).select(key, F.lit(True).alias("_hot")))
     hot = broadcast_if_small(hot, HOT_KEYS_MAX)
     salted_big = (big.join(hot, key, "left")
-                  .withColumn("_salt", F.when(
+                  .withColumn("_salt", F.when(F.col(key).isNull(), F.hash(row_id)).when(
                       F.col("_hot"), F.pmod(F.xxhash64(F.col(row_id)), F.lit(salts)))
                       .otherwise(F.lit(0)).cast("int"))
                   .drop("_hot"))
