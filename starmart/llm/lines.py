@@ -6,10 +6,10 @@ other: a tenth of the shorter line's words, but one word at least.
 Each line is known by a few of its word n-grams: those with the smallest hashes,
 as many as it takes to have one more without common words than edits are allowed.
 Edits cannot touch all of these, so near lines share one. Lines that share an
-n-gram are compared by length, the n-gram's place and a small sketch of their
-words; for those still alike the edit distance is computed on all words. Words
-count as equal there if 16 bits of their hashes are, so that one line in millions
-may go with a word more of difference.
+n-gram are compared by length, the n-gram's place (unless a line repeats it) and a
+small sketch of their words; for those still alike the edit distance is computed on
+all words. Words count as equal there if 16 bits of their hashes are, so that one
+line in millions may go with a word more of difference.
 
 Which n-grams come first does not matter as long as all lines agree. Those that a
 sample of the documents has often come last, so that lines seldom meet by them.
@@ -35,6 +35,7 @@ BUCKET_BYTES = 16 << 20
 SAMPLE_DOCS, SAMPLE_CHARS, COMMON_FROM = 1000, 4000, 3
 SLOTS = 1 << 20
 LAST = np.uint64((1 << 64) - 1)
+ANYWHERE = -1
 # A line stands at (doc_id, version, line_no); the version, a hash of the text,
 # tells apart rows with equal ids.
 AT = ["doc_id", "version", "line_no"]
@@ -104,25 +105,32 @@ def _bounds(grams: np.ndarray, counts: np.ndarray, needed: np.ndarray, width: in
     """Per line the hash up to which its n-grams include ``needed`` without common words.
 
     Takes a line's smallest hash, leaves out the n-grams that overlap it, and
-    repeats. A line that runs out of n-grams needs all of them.
+    repeats; n-grams smaller than all that overlap them are taken at once. A line
+    that runs out of n-grams needs all of them.
     """
-    bounds = np.full(len(counts), LAST)
-    lines, left, needed = np.arange(len(counts)), grams.copy(), needed.copy()
-    while len(lines):
-        starts = np.cumsum(counts) - counts
-        least = np.minimum.reduceat(left, starts)
-        owner = np.repeat(np.arange(len(lines)), counts)
-        at = np.flatnonzero(left == least[owner])
-        at = at[np.concatenate(([True], owner[at[1:]] != owner[at[:-1]]))]
+    line, gap = np.repeat(np.arange(len(counts)), counts), width - 1
+    place = np.arange(len(grams)) - (np.cumsum(counts) - counts)[line]
+    # Of equal n-grams that overlap, those a whole width apart come first.
+    low = np.uint64(GRAM_WORDS - 1)
+    at = np.arange(len(grams)) + (line + 1) * gap
+    left = np.full(len(grams) + (len(counts) + 1) * gap, LAST)
+    left[at] = np.minimum(grams & ~low | (place % width).astype(np.uint64), LAST - np.uint64(1))
+    taken, owners = [], []
+    while len(at):
+        value, least = left[at], np.ones(len(at), dtype=bool)
+        for step in range(1, width):
+            least &= (value < left[at - step]) & (value <= left[at + step])
+        taken.append(value[least])
+        owners.append(line[least])
         for step in range(1 - width, width):
-            near = at + step
-            left[near[(near >= starts) & (near < starts + counts)]] = LAST
-        needed -= 1
-        bounds[lines] = least
-        more = (needed > 0) & (least < LAST)
-        left = left[more[owner]]
-        lines, counts, needed = lines[more], counts[more], needed[more]
-    return bounds
+            left[at[least] + step] = LAST
+        more = left[at] < LAST
+        at, line = at[more], line[more]
+    taken, owners = np.concatenate(taken), np.concatenate(owners)
+    taken = taken[np.lexsort((taken, owners))]
+    found = np.bincount(owners, minlength=len(counts))
+    last = np.cumsum(found) - found + np.minimum(needed, found) - 1
+    return np.where(needed <= found, taken[last] | low, LAST)
 
 
 def _repeats(keys: np.ndarray, *at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,6 +149,18 @@ def _repeats(keys: np.ndarray, *at: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return new, again
 
 
+def _once(grams: np.ndarray, of: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each n-gram of a line once; one that the line repeats stands ANYWHERE.
+
+    Otherwise lines that go on repeating a few words would meet by every pair of places.
+    """
+    order = np.lexsort((grams, of))
+    grams, of, places = grams[order], of[order], places[order]
+    first = np.ones(len(order) + 1, dtype=bool)
+    first[1:-1] = (grams[1:] != grams[:-1]) | (of[1:] != of[:-1])
+    return grams[first[:-1]], of[first[:-1]], np.where(first[1:], places, ANYWHERE)[first[:-1]]
+
+
 def _described(data: np.ndarray, ends: np.ndarray, ids: np.ndarray, versions: np.ndarray,
                min_near_words: int, common: np.ndarray) -> dict[str, np.ndarray]:
     """The columns of DEALT for some texts."""
@@ -164,12 +184,12 @@ def _described(data: np.ndarray, ends: np.ndarray, ids: np.ndarray, versions: np
     grams = grams >> np.uint64(1) | common[grams % np.uint64(SLOTS)].astype(np.uint64) << np.uint64(63)
     grams = np.minimum(grams, LAST - np.uint64(1))
     bounds = np.zeros(len(sizes), dtype=np.uint64)
-    bounds[use] = _bounds(grams, sizes[use] - width + 1, _allowed(sizes[use]) + 1, width)
+    if len(at):
+        bounds[use] = _bounds(grams, sizes[use] - width + 1, _allowed(sizes[use]) + 1, width)
     known = grams <= bounds[line[at]]
-    grams, at = grams[known], at[known]
-    of = line[at]
+    grams, of, places = _once(grams[known], line[at[known]], place[at[known]])
     values = (keys[new], docs[new], versions[new], nos[new],
-              grams, keys[of] & np.uint64(0xFFFFFFFF), sketches[of], sizes[of], place[at], docs[of], versions[of],
+              grams, keys[of] & np.uint64(0xFFFFFFFF), sketches[of], sizes[of], places, docs[of], versions[of],
               nos[of], docs[again], versions[again], nos[again])
     return {name: value.astype(kind) for (name, kind), value in zip(DEALT.items(), values)}
 
@@ -249,7 +269,8 @@ def _matched(rows: pa.Table) -> pa.Table:
         to = start[group[open_]] + step
         edits = _allowed(np.minimum(g["sizes"][open_], g["sizes"][to]))
         near = ((np.abs(g["sizes"][open_] - g["sizes"][to]) <= edits)
-                & (np.abs(g["places"][open_] - g["places"][to]) <= edits)
+                & ((np.abs(g["places"][open_] - g["places"][to]) <= edits)
+                   | (np.minimum(g["places"][open_], g["places"][to]) == ANYWHERE))
                 & (np.bitwise_count(g["sketches"][open_] ^ g["sketches"][to]) <= 2 * edits)
                 & ((g["gram_nos"][open_] != g["gram_nos"][to]) | (g["gram_docs"][open_] != g["gram_docs"][to])
                    | (g["gram_versions"][open_] != g["gram_versions"][to])))
@@ -371,7 +392,8 @@ def _repeated(docs: DataFrame, min_near_words: int) -> DataFrame:
     # Rows are only built for the pairs that the plain numbers leave.
     rest = (shared.where("other_id IS NOT NULL").join(first, AT, "left_anti").alias("x")
             .join(shared.alias("y"), (x("gram") == y("gram")) & (y("doc_id") <= x("doc_id")) & (y("doc_id") >= x("other_id"))
-                  & (F.abs(x("size") - y("size")) <= edits) & (F.abs(x("place") - y("place")) <= edits)
+                  & (F.abs(x("size") - y("size")) <= edits)
+                  & ((F.abs(x("place") - y("place")) <= edits) | (F.least(x("place"), y("place")) == ANYWHERE))
                   & (F.bit_count(x("sketch").bitwiseXOR(y("sketch"))) <= 2 * edits)
                   & (at(y, AT) < at(x, AT)) & (at(y, AT) > at(x, OTHER)))
             .select(*[x(c).alias(c) for c in AT], *[y(c).alias(o) for c, o in zip(AT, OTHER)]))

@@ -114,6 +114,21 @@ def test_long_lines_may_differ_in_more_words(spark):
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
 
 
+def test_line_that_repeats_words_has_each_ngram_once():
+    # Made-up lines: one goes on repeating two words, in the other they come later.
+    texts = ["on and " * 300, "so it goes " + "on and " * 298]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    found = lines._described(data, np.cumsum([0, *map(len, texts)]), np.array([1, 2]), np.zeros(2, np.int32), 8,
+                             np.zeros(lines.SLOTS, dtype=bool))
+    held = list(zip(found["gram_docs"].tolist(), found["grams"].tolist()))
+    assert len(held) == len(set(held)) < 10
+
+
+def test_near_lines_that_repeat_words(spark):
+    texts = [(1, "on and " * 30), (2, "so it goes " + "on and " * 29), (3, "on and " * 20), (4, "off and " * 30)]
+    assert [tuple(r) for r in lines.repeated_lines(documents(spark, texts)).collect()] == [(2, 0)]
+
+
 def test_repeated_lines(spark):
     line = "this line has more than eight words in it"
     texts = [(2, f"{line}\nkeep me"), (1, f"first\n{line}"), (3, line.replace("more", "less") + "\n\nnew"),
