@@ -196,6 +196,17 @@ def test_salted_lookup_equals_plain_join(spark):
     assert want.exceptAll(got.select(*want.columns)).count() == 0
 
 
+def test_lookup_in_a_large_dimension_computes_the_rows_once(spark):
+    from starmart.operators.joins import lookup
+    big = spark.createDataFrame([(f"r{i}", k) for i, k in enumerate(["k1", "k1", "k2", "k9", None, None])],
+                                "row_id string, k string")
+    dim = spark.createDataFrame([("k1", 1), ("k2", 2), ("k3", 3), (None, 4)], "k string, sk int")
+    got = lookup(big, dim, "k", "row_id", max_broadcast_rows=1)
+    assert sorted((r.row_id, r.k, r.sk) for r in got.collect()) == [
+        ("r0", "k1", 1), ("r1", "k1", 1), ("r2", "k2", 2), ("r3", "k9", None), ("r4", None, None), ("r5", None, None)]
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD [row_id") == 1
+
+
 def test_date_of_key_takes_early_years(spark):
     from starmart.functions.dates import date_of_key
     keys = spark.createDataFrame([(240105,), (20240229,), (None,)], "k int")
