@@ -207,6 +207,16 @@ def test_lookup_in_a_large_dimension_computes_the_rows_once(spark):
     assert got._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD [row_id") == 1
 
 
+def test_numbering_the_fact_does_not_repeat_its_lookups(spark, tmp_path):
+    star = Star.from_dir(spark, write_folder(spark, str(tmp_path / "once")))
+
+    def reads(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter")
+
+    assert reads(star.fact_orders) == reads(star.kept_with_masters) == 2
+    assert sorted(r.fact_sk for r in star.fact_orders.collect()) == list(range(1, 9))
+
+
 def test_date_of_key_takes_early_years(spark):
     from starmart.functions.dates import date_of_key
     keys = spark.createDataFrame([(240105,), (20240229,), (None,)], "k int")
