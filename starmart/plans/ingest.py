@@ -28,6 +28,7 @@ from ..sources.feeds import Inputs, read_input
 from ..sources.store import TableStore
 from .star_sql import blank_sql
 
+BLOCK_LINES = 1 << 17  # lines of a file that one task takes
 QUARANTINE = "quarantine"
 UNKNOWN = "unknown"  # entity of files that the delivery log does not name
 QUARANTINE_SCHEMA = ("batch_id bigint, source_file string, line_no bigint, reason string, "
@@ -37,14 +38,21 @@ LOAD_LOG_SCHEMA = "batch_id bigint, loaded bigint, skipped bigint, logged_at tim
 QUARANTINE_COLUMNS = ["entity", "batch_id", "source_file", "line_no", "reason", "record"]
 
 
-def classified_records(feed: DataFrame, entity: str) -> DataFrame:
+def classified_records(feed: DataFrame, entity: str, tasks: int | None = None) -> DataFrame:
     """Distinct delivered records of one entity with their rejection reason
-    (NULL when accepted). Fields missing from ``feed`` are NULL."""
+    (NULL when accepted). Fields missing from ``feed`` are NULL.
+
+    Copies are of one batch and line. So one shuffle by batch and block of lines
+    both brings them together and gathers the batches for a partitioned write.
+    ``tasks`` fixes into how many tasks; otherwise their number goes by size."""
     fields = ENTITY_FIELDS[entity]
     for f in fields:
         if f not in feed.columns:
             feed = feed.withColumn(f, F.lit(None).cast("string"))
-    records = distinct_records(feed.select(*fields, *LOAD_COLUMNS))
+    block = F.floor(F.col("line_no") / BLOCK_LINES).alias("_block")
+    by = ["batch_id", "_block"] if tasks is None else [tasks, "batch_id", "_block"]
+    gathered = feed.select(*fields, *LOAD_COLUMNS, block).repartition(*by)
+    records = distinct_records(gathered).drop("_block")
     return with_rejection_reason(records, REQUIRED_FIELDS[entity])
 
 
@@ -73,24 +81,26 @@ def batch_counts(records: DataFrame, table_name: str) -> DataFrame:
 
 
 def replace_batches(store: TableStore, entity: str, accepted: DataFrame, rejected: DataFrame,
-                    batches: Iterable[int]) -> DataFrame:
+                    batches: Iterable[int], gathered: bool = False) -> DataFrame:
     """Replace the delivered ``batches`` of one entity in ``store``.
 
     What a batch held before is gone afterwards, also if its new delivery has
     no accepted or no rejected record, or no record at all. Adds the loaded and
-    skipped records of each batch to the load log and returns them."""
+    skipped records of each batch to the load log and returns them. ``gathered``
+    says that few tasks hold the records of a batch."""
     batches = set(batches)
     names = {RAW_TABLE[entity]: (accepted, "loaded"), f"{QUARANTINE}/entity={entity}": (rejected, "skipped")}
 
     def write(name: str) -> set[int]:
-        written = store.replace_partitions(names[name][0], name, "batch_id")
+        written = store.replace_partitions(names[name][0], name, "batch_id", gathered)
         store.empty_partitions(name, "batch_id", batches - written)
         return written
 
     counts = store.spark.createDataFrame([(b,) for b in sorted(batches)], "batch_id bigint")
     for name, written in zip(names, run_all([lambda n=n: write(n) for n in names])):
         # Counting by partition reads no more than the files' row counts.
-        stored = store.read(name, "batch_id bigint").where(F.col("batch_id").isin(list(written)))
+        first, last = min(written, default=None), max(written, default=None)
+        stored = store.read(name, "batch_id bigint").where(F.col("batch_id").between(first, last))
         counts = counts.join(stored.groupBy("batch_id").agg(F.count("*").alias(names[name][1])), "batch_id", "left")
     stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     # A folder for each load, as loads may run at the same time.
@@ -106,10 +116,12 @@ def load_feed(feed: DataFrame, entity: str, store: TableStore,
     ``batches`` names delivered batches that may have come without any record.
     Returns loaded and skipped records per batch."""
     load_time = load_time or dt.datetime.now(dt.timezone.utc)
-    records = classified_records(feed, entity)
     held = {r["batch_id"] for r in feed.select("batch_id").distinct().collect()}
+    # Writing many small batches takes time by their number, not their size.
+    tasks = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    records = classified_records(feed, entity, tasks if len(held) >= tasks else None)
     loads = replace_batches(store, entity, accepted_raw(records, entity, load_time),
-                            quarantine_rows(records, entity).drop("entity"), held | set(batches))
+                            quarantine_rows(records, entity).drop("entity"), held | set(batches), gathered=True)
     return loads.select(F.lit(RAW_TABLE[entity]).alias("table_name"), "batch_id", "loaded",
                         "skipped")
 
@@ -171,7 +183,7 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     for entity in ("orders", "products", "customers"):
         records = classified_records(getattr(inputs, FEED_TABLE[entity]), entity)
         store.replace_partitions(quarantine_rows(records, entity),
-                                 f"{QUARANTINE}/entity={entity}", "batch_id")
+                                 f"{QUARANTINE}/entity={entity}", "batch_id", gathered=True)
     return read_quarantine(store)
 
 

@@ -46,6 +46,16 @@ def test_a_reloaded_batch_holds_only_its_new_delivery(spark, tmp_path):
     assert ids(read_quarantine(store)) == []
 
 
+def test_many_small_batches_are_written_by_many_tasks(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "wh"))
+    rows = [r for b in range(1, 41) for r in 2 * order_rows([GOOD, BAD], b, f"orders_{b}.csv")]
+    loads = load_feed(spark.createDataFrame(rows, ORDER_SCHEMA), "orders", store).collect()
+    assert sorted((r.batch_id, r.loaded, r.skipped) for r in loads) == [(b, 1, 1) for b in range(1, 41)]
+    files = list((tmp_path / "wh" / "raw_orders").glob("batch_id=*/*.parquet"))
+    assert len(files) == 40
+    assert len({f.name.split("-")[1] for f in files}) > 1
+
+
 HEADER = "order_id,customer_id,product_id,total_amount"
 
 
