@@ -38,6 +38,14 @@ LOAD_LOG_SCHEMA = "batch_id bigint, loaded bigint, skipped bigint, logged_at tim
 QUARANTINE_COLUMNS = ["entity", "batch_id", "source_file", "line_no", "reason", "record"]
 
 
+def _with_all_fields(feed: DataFrame, entity: str) -> DataFrame:
+    """``feed`` with NULL for the fields that it lacks."""
+    for f in ENTITY_FIELDS[entity]:
+        if f not in feed.columns:
+            feed = feed.withColumn(f, F.lit(None).cast("string"))
+    return feed
+
+
 def classified_records(feed: DataFrame, entity: str, tasks: int | None = None) -> DataFrame:
     """Distinct delivered records of one entity with their rejection reason
     (NULL when accepted). Fields missing from ``feed`` are NULL.
@@ -45,10 +53,7 @@ def classified_records(feed: DataFrame, entity: str, tasks: int | None = None) -
     Copies are of one batch and line. So one shuffle by batch and block of lines
     both brings them together and gathers the batches for a partitioned write.
     ``tasks`` fixes into how many tasks; otherwise their number goes by size."""
-    fields = ENTITY_FIELDS[entity]
-    for f in fields:
-        if f not in feed.columns:
-            feed = feed.withColumn(f, F.lit(None).cast("string"))
+    fields, feed = ENTITY_FIELDS[entity], _with_all_fields(feed, entity)
     block = F.floor(F.col("line_no") / BLOCK_LINES).alias("_block")
     by = ["batch_id", "_block"] if tasks is None else [tasks, "batch_id", "_block"]
     gathered = feed.select(*fields, *LOAD_COLUMNS, block).repartition(*by)
@@ -56,6 +61,16 @@ def classified_records(feed: DataFrame, entity: str, tasks: int | None = None) -
     return with_rejection_reason(records, REQUIRED_FIELDS[entity])
 
 
+def record_outcomes(feed: DataFrame, entity: str) -> DataFrame:
+    """Like :func:`classified_records`, but only with the columns of the load and
+    the reason, for counting: a hash of the fields is shuffled in their place."""
+    fields, feed = ENTITY_FIELDS[entity], _with_all_fields(feed, entity)
+    # Hashing skips NULLs, so where they stand is hashed as well.
+    content = F.xxhash64(*fields, *[F.isnull(f) for f in fields]).alias("_content")
+    return distinct_records(with_rejection_reason(feed, REQUIRED_FIELDS[entity])
+                            .select(*LOAD_COLUMNS, "reason", content)).drop("_content")
+
+
 def accepted_raw(records: DataFrame, entity: str, load_time: dt.datetime) -> DataFrame:
     """Raw-table rows from classified records: the accepted ones, unchanged,
     stamped with one load time."""
@@ -170,7 +185,7 @@ def ingest_customer_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loaded and skipped records per raw table and batch."""
     inputs = Inputs(spark, data_dir)
-    parts = [batch_counts(classified_records(getattr(inputs, FEED_TABLE[e]), e), RAW_TABLE[e])
+    parts = [batch_counts(record_outcomes(getattr(inputs, FEED_TABLE[e]), e), RAW_TABLE[e])
              for e in ("orders", "products", "customers")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 

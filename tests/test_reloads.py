@@ -11,7 +11,7 @@ import re
 import pytest
 
 from starmart.plans import analytics, jobs, quality, reports
-from starmart.plans.ingest import load_feed, read_quarantine, read_raw
+from starmart.plans.ingest import batch_counts, load_feed, read_quarantine, read_raw, record_outcomes
 from starmart.plans.landing import load_landing
 from starmart.plans.quality import QualityGateClosed
 from starmart.plans.warehouse import AGGREGATE_TABLES, Warehouse
@@ -56,6 +56,17 @@ def test_many_small_batches_are_written_by_many_tasks(spark, tmp_path):
     assert len({f.name.split("-")[1] for f in files}) > 1
 
 
+def test_counting_records_does_not_shuffle_their_fields(spark):
+    rows = [("O1", None, "P1"), ("O1", None, "P1"), ("O1", "P1", None), ("O2", "C1", "P1")]
+    feed = spark.createDataFrame([(*r, "5", 1, "a.csv", 2) for r in rows],
+                                 "order_id string, customer_id string, product_id string, total_amount string, "
+                                 "batch_id long, source_file string, line_no long")
+    got = batch_counts(record_outcomes(feed, "orders"), "raw_orders")
+    assert [tuple(r) for r in got.collect()] == [("raw_orders", 1, 1, 2)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(batch_id" in plan and "Exchange hashpartitioning(order_id" not in plan
+
+
 HEADER = "order_id,customer_id,product_id,total_amount"
 
 
