@@ -218,7 +218,10 @@ def distinct_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     many accepted records (each delivery counted once) carry them."""
     from .star import Star
     fields = ENTITY_FIELDS["orders"]
-    return (Star.from_dir(spark, data_dir).order_records
+    # Copies and equal records agree in these ids, so one shuffle serves both steps.
+    together = Star.from_dir(spark, data_dir).orders_accepted.repartition(
+        "order_id", "order_date", "customer_id", "product_id")
+    return (distinct_records(together)
             .groupBy(*fields).agg(F.count(F.lit(1)).alias("records")))
 
 

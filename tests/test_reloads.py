@@ -11,7 +11,8 @@ import re
 import pytest
 
 from starmart.plans import analytics, jobs, quality, reports
-from starmart.plans.ingest import batch_counts, load_feed, read_quarantine, read_raw, record_outcomes
+from starmart.plans.ingest import (batch_counts, distinct_raw_records, load_feed, read_quarantine, read_raw,
+                                    record_outcomes)
 from starmart.plans.landing import load_landing
 from starmart.plans.quality import QualityGateClosed
 from starmart.plans.warehouse import AGGREGATE_TABLES, Warehouse
@@ -67,6 +68,16 @@ def test_counting_records_does_not_shuffle_their_fields(spark):
     assert "Exchange hashpartitioning(batch_id" in plan and "Exchange hashpartitioning(order_id" not in plan
 
 
+def test_equal_records_are_counted_after_one_shuffle(spark, tmp_path):
+    orders = 2 * order_rows([GOOD, GOOD, BAD]) + order_rows([GOOD], 2, "orders_2.csv")
+    got = distinct_raw_records(spark, write_folder(spark, str(tmp_path / "equal"), orders=orders))
+    assert [(r.order_id, r.records) for r in got.collect()] == [("O1", 3)]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in plan
+    final = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Exchange hashpartitioning") == 1
+
+
 HEADER = "order_id,customer_id,product_id,total_amount"
 
 
