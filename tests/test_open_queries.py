@@ -55,3 +55,18 @@ def test_generated_orders_are_deterministic_and_loadable(spark, tmp_path):
     # The generated records load like delivered ones.
     fed = Star(first, star.customer_feed, star.product_feed)
     assert fed.orders_accepted.count() == 500
+
+
+def test_segmentation_computes_its_features_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = [(f"C{i}", i % 50, i % 7 + 1, 10.0 * i) for i in range(40)]
+    schema = "customer_id string, recency_days int, frequency long, monetary double"
+    features = spark.createDataFrame(rows, schema).mapInArrow(counted, schema)
+    assert segments.segment_customers(features).count() == 40
+    assert read.value == 40
