@@ -31,11 +31,12 @@ def _arrival(prefix: str = "") -> F.Column:
 
 def typed_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted order record with lenient casts and the date key."""
-    return Star.from_dir(spark, data_dir).records(
-        "order_id", "customer_id", "product_id", "order_date", "quantity", "unit_price",
-        "discount_pct", "total_amount", "status").select(
+    typed = Star.from_dir(spark, data_dir).orders_accepted.select(
         "source_file", "line_no", "order_id", "customer_id", "product_id",
         *typed_order_columns(), "status")
+    # Copies are brought together first. Few records have any, so a search for them in
+    # each task before that would only hold all its records in memory.
+    return typed.repartition("source_file", "line_no").dropDuplicates(["source_file", "line_no"])
 
 
 def invalid_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
