@@ -141,6 +141,16 @@ def load_feed(feed: DataFrame, entity: str, store: TableStore,
                         "skipped")
 
 
+def quarantine_feed(feed: DataFrame, entity: str, store: TableStore) -> None:
+    """Write the rejected records of one feed to quarantine, and nothing else."""
+    tasks = int(store.spark.conf.get("spark.sql.shuffle.partitions"))
+    # Few records, but perhaps in many batches: by their size one task would write all.
+    many = feed.select("batch_id").distinct().limit(tasks).count() >= tasks
+    records = classified_records(feed, entity, tasks if many else None)
+    store.replace_partitions(quarantine_rows(records, entity).drop("entity"), f"{QUARANTINE}/entity={entity}",
+                             "batch_id", gathered=True)
+
+
 def read_raw(store: TableStore, entity: str) -> DataFrame:
     """A raw table in its column order."""
     name = RAW_TABLE[entity]
@@ -195,10 +205,8 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     written to a quarantine table partitioned by entity and batch."""
     inputs = Inputs(spark, data_dir)
     store = TableStore(spark, new_work_dir(spark, "quarantine"))
-    for entity in ("orders", "products", "customers"):
-        records = classified_records(getattr(inputs, FEED_TABLE[entity]), entity)
-        store.replace_partitions(quarantine_rows(records, entity),
-                                 f"{QUARANTINE}/entity={entity}", "batch_id", gathered=True)
+    run_all([lambda e=e: quarantine_feed(getattr(inputs, FEED_TABLE[e]), e, store)
+             for e in ("orders", "products", "customers")])
     return read_quarantine(store)
 
 
