@@ -9,7 +9,9 @@ Edits cannot touch all of these, so near lines share one. Lines that share an
 n-gram are compared by length, the n-gram's place (unless a line repeats it) and a
 small sketch of their words; for those still alike the edit distance is computed on
 all words. Words count as equal there if 16 bits of their hashes are, so that one
-line in millions may go with a word more of difference.
+line in millions may go with a word more of difference. A line that is not near the
+earliest of those others is compared with the rest of them, after a wider sketch has
+ruled out most that only share a passage with it.
 
 Which n-grams come first does not matter as long as all lines agree. Those that a
 sample of the documents has often come last, so that lines seldom meet by them.
@@ -30,8 +32,8 @@ from starmart.llm.storage import stored, table
 
 GRAM_WORDS = 4
 WORDS_AN_EDIT = 10
-CHUNK_BYTES = 2 << 20
-BUCKET_BYTES = 16 << 20
+CHUNK_BYTES = 1 << 20
+BUCKET_BYTES = 8 << 20
 SAMPLE_DOCS, SAMPLE_CHARS, COMMON_FROM = 1000, 4000, 3
 SLOTS = 1 << 20
 LAST = np.uint64((1 << 64) - 1)
@@ -40,6 +42,8 @@ ANYWHERE = -1
 # tells apart rows with equal ids.
 AT = ["doc_id", "version", "line_no"]
 OTHER = ["other_id", "other_version", "other_no"]
+# A wide sketch of a line: 512 bits, each telling whether an odd number of its words fall on it.
+WIDE = [f"wide{i}" for i in range(8)]
 # What is dealt out by hash: lines, n-grams of lines, and lines known to repeat.
 LINES = {"line_keys": "<u8", "line_docs": "<i8", "line_versions": "<i4", "line_nos": "<i4"}
 GRAMS = {"grams": "<u8", "tags": "<u4", "sketches": "<u8", "sizes": "<i4", "places": "<i4",
@@ -342,6 +346,15 @@ def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               ["doc_id", "version", "codes", "counts"])
 
 
+def _wide(words: list[bytes]) -> list[np.ndarray]:
+    """The columns of WIDE for lines of coded words."""
+    codes = np.frombuffer(b"".join(words), "<u2")
+    line = np.repeat(np.arange(len(words)), [len(w) // 2 for w in words])
+    bits = np.zeros((len(WIDE), len(words)), dtype=np.uint64)
+    np.bitwise_xor.at(bits, (codes >> 13, line), np.uint64(1) << (codes >> 7 & 63).astype(np.uint64))
+    return list(bits.view(np.int64))
+
+
 def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The wanted lines of each text, a row each."""
     for batch in batches:
@@ -352,15 +365,17 @@ def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words += [codes[ends[i]:ends[i + 1]] for i in nos]
         of = np.repeat(np.arange(len(wanted)), np.diff(np.asarray(wanted.offsets)))
         yield pa.record_batch([batch.column("doc_id").take(pa.array(of)), batch.column("version").take(pa.array(of)),
-                               wanted.flatten(), pa.array(words, pa.binary())], [*AT, "words"])
+                               wanted.flatten(), pa.array(words, pa.binary()), *map(pa.array, _wide(words))],
+                              [*AT, "words", *WIDE])
 
 
 def _with_words(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add their coded words to ``lines``; only these lines leave a document."""
+    """Add their coded words and wide sketches to ``lines``; only these lines leave a document."""
     wanted = lines.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("wanted"))
     return (docs.mapInArrow(_coded, "doc_id long, version int, codes binary, counts binary")
             .join(wanted, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
-            .mapInArrow(_wanted, "doc_id long, version int, line_no int, words binary"))
+            .mapInArrow(_wanted, "doc_id long, version int, line_no int, words binary, "
+                        + ", ".join(f"{name} long" for name in WIDE)))
 
 
 def _versioned(docs: DataFrame) -> DataFrame:
@@ -377,10 +392,11 @@ def _repeated(docs: DataFrame, min_near_words: int) -> DataFrame:
                    .groupBy("bucket").applyInArrow(_matched, MATCHES), "line-matches")
     shared = found.where("gram IS NOT NULL")
     close = stored(_with_words(texts, shared.select(AT).distinct()), "close-lines")
-    others = close.toDF(*OTHER, "other")
+    words = close.select(*AT, "words")
+    others = words.toDF(*OTHER, "other")
 
     def near(pairs: DataFrame) -> DataFrame:
-        return (pairs.select(*AT, *OTHER).distinct().join(close, AT).join(others, OTHER)
+        return (pairs.select(*AT, *OTHER).distinct().join(words, AT).join(others, OTHER)
                 .select(*AT, "words", "other").mapInArrow(_verified, "doc_id long, version int, line_no int").distinct())
 
     first = stored(near(shared.where("other_id IS NOT NULL")), "near-lines")
@@ -389,12 +405,16 @@ def _repeated(docs: DataFrame, min_near_words: int) -> DataFrame:
     edits = F.least(x("edits"), y("edits"))
     at = lambda side, names: F.struct(*[side(c).alias(to) for c, to in zip(names, AT)])
     shared = shared.withColumn("edits", F.greatest(F.lit(1), F.expr(f"int(size div {WORDS_AN_EDIT})")))
+    # An edit changes two bits at most, and one if it makes a line longer or shorter.
+    unlike = sum(F.bit_count(x(name).bitwiseXOR(y(name))) for name in WIDE)
+    shared = shared.join(close.select(*AT, *WIDE), AT)
     # Rows are only built for the pairs that the plain numbers leave.
     rest = (shared.where("other_id IS NOT NULL").join(first, AT, "left_anti").alias("x")
             .join(shared.alias("y"), (x("gram") == y("gram")) & (y("doc_id") <= x("doc_id")) & (y("doc_id") >= x("other_id"))
                   & (F.abs(x("size") - y("size")) <= edits)
                   & ((F.abs(x("place") - y("place")) <= edits) | (F.least(x("place"), y("place")) == ANYWHERE))
                   & (F.bit_count(x("sketch").bitwiseXOR(y("sketch"))) <= 2 * edits)
+                  & (unlike <= 2 * edits - F.abs(x("size") - y("size")))
                   & (at(y, AT) < at(x, AT)) & (at(y, AT) > at(x, OTHER)))
             .select(*[x(c).alias(c) for c in AT], *[y(c).alias(o) for c, o in zip(AT, OTHER)]))
     further = stored(near(rest), "further-near-lines")

@@ -304,3 +304,15 @@ def test_url_rules_and_reputation(spark):
     assert (got[7].verdict, got[7].rule) == ("allow", "bad.farm.example/p7")
     assert got[105].verdict == "allow" and got[901].host == got[903].path == "" and got[902].rule == "example/en/"
     assert got[900].bad_rate > got[105].bad_rate
+
+
+def test_wide_sketches_differ_by_two_bits_an_edit_at_most():
+    draw = np.random.default_rng(3)
+    line = draw.integers(0, 1 << 16, 150).astype("<u2")
+    changed, longer, unlike = line.copy(), np.insert(line, [5, 70], [1, 1000]), line.copy()
+    changed[[3, 40, 90]] += 1 << 8
+    unlike[:40] = draw.integers(0, 1 << 16, 40)
+    bits = np.array(lines._wide([w.astype("<u2").tobytes() for w in (line, changed, longer, unlike, line[::-1])]))
+    differ = np.bitwise_count(bits ^ bits[:, :1]).sum(axis=0)
+    assert differ[0] == differ[4] == 0 and 0 < differ[1] <= 6 and 0 < differ[2] <= 2
+    assert differ[3] > 2 * (150 // lines.WORDS_AN_EDIT)  # 64 bits could not tell these apart
